@@ -15,6 +15,10 @@ is a running maximum over *all* rows in arrival order, so both cases matter.
    continues from an earlier range needs a carried value, and there are at most
    ``ranges - 1`` of those, so that table is broadcast with a proven bound.
 
+The range layout is checkpointed once: the local pass and the summary both read
+it.  Recomputing ``repartitionByRange`` in each branch would sample boundaries
+twice and could assign a row to different ranges in the two branches.
+
 Supported aggregates are associative: ``max``, ``min`` and ``sum``.
 """
 
@@ -25,6 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kervan.session import cut_lineage
+
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
@@ -70,8 +76,10 @@ def running(
     tmp = {a.name: (f"__v_{a.name}", f"__l_{a.name}", f"__c_{a.name}") for a in aggregates}
 
     staged = df.select("*", *[a.value.alias(tmp[a.name][0]) for a in aggregates])
-    ranged = staged.repartitionByRange(n, *[F.col(c) for c in keys + order]).withColumn(
-        "__range", F.spark_partition_id()
+    ranged = cut_lineage(
+        staged.repartitionByRange(n, *[F.col(c) for c in keys + order]).withColumn(
+            "__range", F.spark_partition_id()
+        )
     )
 
     base = Window.partitionBy(*keys, "__range").orderBy(*order)

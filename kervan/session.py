@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +26,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep their streaming checkpoints, staged tables and outputs below it, so an
-    executor loss never strands state on one machine's disk.
+    executor loss never strands state on one machine's disk.  Only a local-mode
+    session without the setting gets a fresh folder of its own (all its tasks run
+    in this one process); a cluster session without it is refused.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder (HDFS, object store) "
-            "for checkpoints and staged tables"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: configure a shared folder (HDFS, object store) "
+                "for checkpoints and staged tables"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="kervan-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
