@@ -203,38 +203,58 @@ def action_of(op: Column) -> Column:
     )
 
 
-def fold_changes(changes: DataFrame, spec: ImageSpec = LISTING_IMAGE, seq: str = "lsn") -> DataFrame:
-    """Net effect per key of applying its changes one by one in ``seq`` order.
+def partial_fold(changes: DataFrame, spec: ImageSpec = LISTING_IMAGE, seq: str = "lsn") -> DataFrame:
+    """Mergeable per-key summary of a set of changes.
 
-    anchor = op of the key's last non-update change; image = after-image of its last
-    change.  action is 'upsert' for anchor c / r, 'delete' for d and 'update' when
-    the key only has updates (which apply only if the key already exists).
-    Output: key, action, anchor_seq, last_<seq>, n_changes and the image columns
-    (null for deletes).  Duplicate rows of one change do not change the result,
-    except n_changes, which counts rows: pass one row per change.
+    ``last``: (seq, image) of the key's newest change; ``anchor``: (seq, op) of its
+    newest non-update change.  Both are maxima, so summaries of any split of the
+    log merge exactly (``merge_partials``), in any order and any number of times.
     """
-    k = spec.key
-    last = F.max(F.struct(F.col(seq), *[F.col(c) for c in spec.values])).alias("__last")
-    anchor = F.max(F.when(F.col("op") != "u", F.struct(F.col(seq), F.col("op")))).alias("__anchor")
-    folded = changes.groupBy(k).agg(
-        last, anchor, F.max(seq).alias(f"last_{seq}"), F.count(F.lit(1)).alias("n_changes")
+    return changes.groupBy(spec.key).agg(
+        F.max(F.struct(F.col(seq).alias("seq"), *[F.col(c) for c in spec.values])).alias("last"),
+        F.max(F.when(F.col("op") != "u", F.struct(F.col(seq).alias("seq"), F.col("op")))).alias("anchor"),
+        F.count(F.lit(1)).alias("n_changes"),
     )
-    anchor_op = F.col("__anchor.op")
+
+
+def merge_partials(partials: DataFrame, spec: ImageSpec = LISTING_IMAGE) -> DataFrame:
+    """Merge summaries written by different batches into one per key."""
+    return partials.groupBy(spec.key).agg(
+        F.max("last").alias("last"), F.max("anchor").alias("anchor"), F.sum("n_changes").alias("n_changes")
+    )
+
+
+def net_from_partial(partial: DataFrame, spec: ImageSpec = LISTING_IMAGE, seq: str = "lsn") -> DataFrame:
+    """Net action and image per key from a (merged) summary."""
+    anchor_op = F.col("anchor.op")
     action = (
         F.when(anchor_op.isin("c", "r"), F.lit("upsert"))
         .when(anchor_op == "d", F.lit("delete"))
         .otherwise(F.lit("update"))
     )
-    return folded.select(
-        k,
+    return partial.select(
+        spec.key,
         action.alias("action"),
-        F.col(f"__anchor.{seq}").alias(f"anchor_{seq}"),
-        f"last_{seq}",
+        F.col("anchor.seq").alias(f"anchor_{seq}"),
+        F.col("last.seq").alias(f"last_{seq}"),
         "n_changes",
-        *[F.when(action != "delete", F.col(f"__last.{c}")).alias(c) for c in spec.values],
+        *[F.when(action != "delete", F.col(f"last.{c}")).alias(c) for c in spec.values],
     )
 
 
+def fold_changes(changes: DataFrame, spec: ImageSpec = LISTING_IMAGE, seq: str = "lsn") -> DataFrame:
+    """Net effect per key of applying its changes one by one in ``seq`` order.
+
+    anchor = op of the key's last non-update change; image = after-image of its last
+    change.  action is 'upsert' for anchor c / r, 'delete' for d and 'update' when
+    the key only has updates (which apply only if the key already exists).
+    Output: key, action, anchor_<seq>, last_<seq>, n_changes and the image columns
+    (null for deletes).  Duplicate rows of one change do not change the result,
+    except n_changes, which counts rows: pass one row per change.
+    """
+    return net_from_partial(partial_fold(changes, spec, seq), spec, seq)
+
+
 def apply_net_changes(replica: DataFrame, net: DataFrame, spec: ImageSpec = LISTING_IMAGE) -> DataFrame:
     """Apply folded changes to a replica: one full outer join on the key.
 

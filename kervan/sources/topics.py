@@ -106,8 +106,9 @@ def write_segments(records: DataFrame, path: str, segment: Column | None = None)
     """Store topic records as arrival-ordered segment folders (the offline topic form).
 
     Each segment holds a contiguous stretch of arrival order (by default one arrival
-    day) and segments are written one after another, so a file stream that takes
-    files oldest first sees the records segment by segment in arrival order.  The
+    day) in one arrival-sorted file, and segments are written one after another, so
+    a file stream taking one file per trigger (oldest first) sees the records
+    segment by segment in arrival order.  The
     number of segments is the number of distinct labels, which the caller bounds by
     choosing the label (a day, an hour).  Returns the labels in write order.
     """
@@ -118,8 +119,8 @@ def write_segments(records: DataFrame, path: str, segment: Column | None = None)
         (
             labelled.filter(F.col("__segment") == label)
             .drop("__segment")
-            .repartitionByRange(*[F.col(c) for c in ARRIVAL_ORDER])
-            .sortWithinPartitions(*ARRIVAL_ORDER)
+            .orderBy(*ARRIVAL_ORDER)
+            .coalesce(1)
             .write.mode("errorifexists")
             .parquet(f"{path.rstrip('/')}/segment={label}")
         )
