@@ -28,6 +28,16 @@ def decoded_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.decode_changes(tables.listing_changes(spark, tables_dir))
 
 
+def usable_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable delivery of a listings change, redeliveries included.
+
+    The fold is "max by lsn", so repeated deliveries of a change do not alter a
+    replica; feeding deliveries straight into it skips the per-lsn shuffle that
+    ``decoded_changes`` needs for one-row-per-change reports.
+    """
+    return C.usable_records(tables.listing_changes(spark, tables_dir)).select(*C.change_columns())
+
+
 def decode_change_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed columns per usable listings change: lsn, id, op, commit time, after image."""
     return decoded_changes(spark, tables_dir)
@@ -60,7 +70,7 @@ def build_replica(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 def replica(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the replication job: the replica after the whole change log."""
-    return build_replica(tables.listing_snapshot(spark, tables_dir), decoded_changes(spark, tables_dir))
+    return build_replica(tables.listing_snapshot(spark, tables_dir), usable_changes(spark, tables_dir))
 
 
 def replicate_listings_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,25 +85,25 @@ def replicate_listings_literal(spark: SparkSession, tables_dir: str) -> DataFram
     apply in log order.  Serially applying only c and u changes is exactly the fold
     of those changes, so the same operators give it.
     """
-    d = decoded_changes(spark, tables_dir).filter(F.col("op").isin("c", "u"))
+    d = usable_changes(spark, tables_dir).filter(F.col("op").isin("c", "u"))
     return build_replica(tables.listing_snapshot(spark, tables_dir), d)
 
 
 def upsert_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert or overwrite rows from the latest c / r change per id."""
-    d = decoded_changes(spark, tables_dir).filter(F.col("op").isin("c", "r"))
+    d = usable_changes(spark, tables_dir).filter(F.col("op").isin("c", "r"))
     return C.upsert_rows(tables.listing_snapshot(spark, tables_dir), C.latest_per_key(d))
 
 
 def update_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overwrite existing rows from the latest u change per id; never insert."""
-    d = decoded_changes(spark, tables_dir).filter(F.col("op") == "u")
+    d = usable_changes(spark, tables_dir).filter(F.col("op") == "u")
     return C.update_rows(tables.listing_snapshot(spark, tables_dir), C.latest_per_key(d))
 
 
 def delete_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove rows named by delete changes."""
-    d = decoded_changes(spark, tables_dir).filter(F.col("op") == "d")
+    d = usable_changes(spark, tables_dir).filter(F.col("op") == "d")
     return C.delete_rows(tables.listing_snapshot(spark, tables_dir), d.select("id").distinct())
 
 
@@ -101,7 +111,7 @@ def replica_as_of_time(
     spark: SparkSession, tables_dir: str, as_of: str = "2026-03-05 12:00:00"
 ) -> DataFrame:
     """The replica as it stood at ``as_of`` (UTC): only changes committed by then."""
-    d = decoded_changes(spark, tables_dir).filter(F.col("commit_time") <= F.to_timestamp(F.lit(as_of)))
+    d = usable_changes(spark, tables_dir).filter(F.col("commit_time") <= F.to_timestamp(F.lit(as_of)))
     return build_replica(tables.listing_snapshot(spark, tables_dir), d)
 
 
@@ -174,7 +184,7 @@ def applied_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many listings one replication run inserted, updated, deleted, left
     unchanged, or received changes for without ever holding a row."""
     before = tables.listing_snapshot(spark, tables_dir).select(*LISTING_COLUMNS).alias("b")
-    changes = decoded_changes(spark, tables_dir)
+    changes = usable_changes(spark, tables_dir)
     after = build_replica(before, changes).alias("a")
     touched = changes.select("id").distinct().alias("t")
     ba = before.join(after, F.col("b.id") == F.col("a.id"), "full_outer").select(
@@ -281,9 +291,9 @@ def listing_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("next_change").isNull().alias("is_current"),
         *VALUE_COLUMNS,
     )
-    first_change = decoded_changes(spark, tables_dir).groupBy("id").agg(
-        F.min(F.struct("lsn", "commit_time")).alias("first")
-    )
+    # The scanned changes are already materialised: take each id's first change there
+    # instead of decoding the log again.
+    first_change = numbered.groupBy("id").agg(F.min(F.struct("lsn", "commit_time")).alias("first"))
     base = (
         tables.listing_snapshot(spark, tables_dir)
         .join(first_change, "id", "left")
@@ -377,7 +387,9 @@ def replica_by_hourly_batches(spark: SparkSession, tables_dir: str) -> DataFrame
 def favorites_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the favorites replica (starts empty)."""
     spec = C.FAVORITE_IMAGE
-    d = C.decode_changes(tables.listing_changes(spark, tables_dir), C.FAVORITES_TOPIC, spec)
+    d = C.usable_records(tables.listing_changes(spark, tables_dir), C.FAVORITES_TOPIC, spec).select(
+        *C.change_columns(spec)
+    )
     empty = spark.createDataFrame([], spec.spark_schema)
     return C.apply_net_changes(empty, C.fold_changes(d, spec), spec)
 

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kervan.session import read_table, use_utc
+from kervan.session import read_table, spread, use_utc
 from kervan.sources.topics import topic_table
 
 
 def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change-capture topic records (listings and favorites topics)."""
     use_utc(spark)
-    return topic_table(spark, f"{tables_dir.rstrip('/')}/listing_changes.parquet")
+    return spread(topic_table(spark, f"{tables_dir.rstrip('/')}/listing_changes.parquet"))
 
 
 def price_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced-offer topic records."""
     use_utc(spark)
-    return topic_table(spark, f"{tables_dir.rstrip('/')}/price_feed.parquet")
+    return spread(topic_table(spark, f"{tables_dir.rstrip('/')}/price_feed.parquet"))
 
 
 def listing_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,3 +55,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a batch input with fewer splits than the cluster has cores one split per
+    core (round robin), so per-record work such as JSON parsing uses every core.
+
+    Large inputs already arrive in many splits and pass through untouched; only an
+    input stored as a handful of big row groups pays this one small shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

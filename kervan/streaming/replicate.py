@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kervan.operators import changes as C
+from kervan.session import spread
 from kervan.sources import fs
 
 
@@ -78,11 +79,13 @@ def apply_batch(
     marker = f"{paths.commits}/{batch_id}"
     if fs.exists(spark, marker):
         return
+    batch = spread(batch)
     opened = C.open_envelopes(batch.filter((F.col("topic") == topic) & F.col("value").isNotNull()), spec)
     opened.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason").distinct().write.mode(
         "overwrite"
     ).parquet(f"{paths.quarantine}/batch={batch_id}")
-    usable = opened.filter(F.col("reason").isNull()).select(*C.change_columns(spec)).dropDuplicates(["lsn"])
+    # Redeliveries need no dedup: the summary is a max by lsn.
+    usable = opened.filter(F.col("reason").isNull()).select(*C.change_columns(spec))
     C.partial_fold(usable, spec).write.mode("overwrite").parquet(f"{paths.log}/batch={batch_id}")
     if stop_at == (batch_id, "before_commit"):
         raise InjectedStop(f"stopped after writing batch {batch_id}, before its commit marker")

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from kervan.operators import windows as W
 from kervan.operators.scan import Running, running
 from kervan.plans import pricing as P
+from kervan.session import spread
 from kervan.sources import fs
 from kervan.sources.topics import RECORD_ID
 
@@ -121,7 +122,7 @@ def export_batch(
     done = {b: m for b, m in _markers(spark, paths).items() if b < batch_id}
     prev_max = max((m["max_event_us"] for m in done.values() if m.get("max_event_us") is not None), default=None)
 
-    opened = P.open_feed(batch)
+    opened = P.open_feed(spread(batch))
     opened.filter(F.col("reason").isNotNull()).select(*RECORD_ID, "reason").distinct().write.mode(
         "overwrite"
     ).parquet(paths.sub(f"quarantine/batch={batch_id}"))
