@@ -48,6 +48,6 @@ def archive_change_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     read the stored data back."""
     work = new_work_dir(spark, "archive_change_records")
     rec = tables.listing_changes(spark, tables_dir).withColumn("arrival_date", F.to_date("timestamp"))
-    files.write_partitioned(rec, f"{work}/archive", ["topic", "arrival_date"])
+    files.write_partitioned(rec, f"{work}/archive", ["topic", "arrival_date"], ["timestamp", "partition", "offset"])
     schema = f"{RECORD_SCHEMA.simpleString()[7:-1].replace(':', ' ')}, arrival_date date"
     return spark.read.schema(schema).parquet(f"{work}/archive").select(*RECORD_COLUMNS, "arrival_date")

@@ -30,15 +30,17 @@ def append_run(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(schema).option("pathGlobFilter", f"run-{run_id}-*").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+def write_partitioned(
+    df: DataFrame, path: str, partition_by: list[str], order: list[str], fmt: str = "parquet"
+) -> None:
     """Columnar output with one folder per partition value.
 
     Rows are range-partitioned on the partition columns plus ``order`` so each task
-    writes a contiguous slice: few files per folder, and no single task has to hold a
-    whole large partition value.
+    writes a contiguous slice: few files per folder, and a large partition value (a
+    busy day) is split across several tasks instead of landing in one.
     """
     (
-        df.repartitionByRange(*[F.col(c) for c in partition_by])
+        df.repartitionByRange(*[F.col(c) for c in partition_by + order])
         .sortWithinPartitions(*partition_by)
         .write.mode("errorifexists")
         .partitionBy(*partition_by)

@@ -17,8 +17,8 @@ the replica does not depend on how records were split into batches or on arrival
 order, and redelivered records change nothing.
 
 ``publish_replica`` merges the committed log with the starting replica and writes
-the current replica table.  The log grows by one small folder per batch; a periodic
-``publish_replica`` can serve as the new base and compact it.
+the current replica table.  The log grows by one small folder per batch;
+``compact_log`` merges it into one summary per key, which later reads start from.
 """
 
 from __future__ import annotations
@@ -66,6 +66,7 @@ def _committed(spark: SparkSession, paths: ReplicaPaths) -> list[int]:
     return sorted(int(n) for n in fs.list_names(spark, paths.commits) if n.isdigit())
 
 
+
 def apply_batch(
     batch: DataFrame,
     batch_id: int,
@@ -116,11 +117,37 @@ def run_replication(
     query.awaitTermination()
 
 
+def _compacted(spark: SparkSession, paths: ReplicaPaths) -> int | None:
+    """Newest batch id folded into a compacted log folder, if any."""
+    upto = [int(n.split("=")[1]) for n in fs.list_names(spark, paths.log) if n.startswith("compacted=")]
+    upto = [u for u in upto if fs.exists(spark, f"{paths.commits}/compacted-{u}")]
+    return max(upto) if upto else None
+
+
 def committed_log(spark: SparkSession, paths: ReplicaPaths) -> DataFrame | None:
-    batches = _committed(spark, paths)
-    if not batches:
+    """Summaries of every committed batch: the newest compacted folder plus the
+    batches committed after it."""
+    upto = _compacted(spark, paths)
+    batches = [b for b in _committed(spark, paths) if upto is None or b > upto]
+    dirs = ([f"{paths.log}/compacted={upto}"] if upto is not None else []) + [f"{paths.log}/batch={b}" for b in batches]
+    if not dirs:
         return None
-    return spark.read.parquet(*[f"{paths.log}/batch={b}" for b in batches])
+    return spark.read.parquet(*dirs)
+
+
+def compact_log(spark: SparkSession, paths: ReplicaPaths, spec: C.ImageSpec = C.LISTING_IMAGE) -> None:
+    """Merge the committed log into one folder so later reads touch one summary per
+    key instead of one per batch.  Merging summaries is exact (max by lsn), and the
+    compacted folder only counts once its own marker exists."""
+    batches = _committed(spark, paths)
+    log = committed_log(spark, paths)
+    if log is None or not batches:
+        return
+    upto = batches[-1]
+    if _compacted(spark, paths) == upto:
+        return
+    C.merge_partials(log, spec).write.mode("overwrite").parquet(f"{paths.log}/compacted={upto}")
+    fs.write_marker(spark, f"{paths.commits}/compacted-{upto}", str(upto))
 
 
 def current_replica(

@@ -145,7 +145,11 @@ def export_batch(
     tagged.filter(~F.col("late")).select(*keep_cols).write.mode("overwrite").parquet(
         paths.sub(f"pending/batch={batch_id}")
     )
-    batch_max = tagged.agg(F.max(F.unix_micros("event_time"))).first()[0]
+    stats = tagged.agg(
+        F.max(F.unix_micros("event_time")).alias("max_event"),
+        F.max(F.when(~F.col("late"), F.unix_micros("window_end"))).alias("max_end"),
+    ).first()
+    batch_max, batch_max_end = stats["max_event"], stats["max_end"]
     tagged.unpersist()
 
     new_max = max(v for v in (prev_max, batch_max) if v is not None) if (prev_max or batch_max) else None
@@ -153,14 +157,17 @@ def export_batch(
     prev_wm = prev_max - delay if prev_max is not None else None
     new_wm = new_max - delay if new_max is not None else None
     if new_wm is not None and (prev_wm is None or new_wm > prev_wm):
-        pending = _read_batches(spark, paths, "pending", [*sorted(done), batch_id])
+        # A batch whose kept rows all lie in windows that closed earlier cannot add
+        # to the closing ones, so only batches reaching past the old watermark are read.
+        live = [b for b, m in sorted(done.items()) if m.get("max_end_us") is not None and (prev_wm is None or m["max_end_us"] > prev_wm)]
+        pending = _read_batches(spark, paths, "pending", [*live, batch_id])
         closing = pending.filter(F.unix_micros("window_end") <= F.lit(new_wm))
         if prev_wm is not None:
             closing = closing.filter(F.unix_micros("window_end") > F.lit(prev_wm))
         _emit(closing, paths.sub(f"out/batch={batch_id}"), paths.sub(f"counts/batch={batch_id}"), policy)
     if stop_at == (batch_id, "before_commit"):
         raise InjectedStop(f"stopped after writing batch {batch_id}, before its commit marker")
-    fs.write_marker(spark, marker, json.dumps({"max_event_us": new_max}))
+    fs.write_marker(spark, marker, json.dumps({"max_event_us": new_max, "max_end_us": batch_max_end}))
     if stop_at == (batch_id, "after_commit"):
         raise InjectedStop(f"stopped after committing batch {batch_id}, before the stream recorded it")
 
@@ -193,7 +200,9 @@ def flush(spark: SparkSession, paths: ExportPaths, policy: WritePolicy = WritePo
         return
     done = _markers(spark, paths)
     last_max = max((m["max_event_us"] for m in done.values() if m.get("max_event_us") is not None), default=None)
-    pending = _read_batches(spark, paths, "pending", sorted(done))
+    last_wm = last_max - W.DELAY_SECONDS * 1_000_000 if last_max is not None else None
+    live = [b for b, m in sorted(done.items()) if m.get("max_end_us") is not None and (last_wm is None or m["max_end_us"] > last_wm)]
+    pending = _read_batches(spark, paths, "pending", live)
     if pending is not None:
         still_open = pending
         if last_max is not None:
