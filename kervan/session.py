@@ -57,16 +57,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+FEW_SPLITS = 32
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a batch input with fewer splits than the cluster has cores one split per
-    core (round robin), so per-record work such as JSON parsing uses every core.
+    """Give a batch input that arrives in only a handful of splits (fewer than the
+    cores, and at most ``FEW_SPLITS``) one split per core, round robin, so per-record
+    work such as JSON parsing uses every core.
 
-    Large inputs already arrive in many splits and pass through untouched; only an
-    input stored as a handful of big row groups pays this one small shuffle.
+    Inputs with many splits already keep every core busy and pass through untouched:
+    re-shuffling them would cost more than the parallelism gained.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    n = df.rdd.getNumPartitions()
+    if n < cores and n <= FEW_SPLITS:
         return df.repartition(cores)
     return df
