@@ -44,7 +44,10 @@ def open_feed(records: DataFrame) -> DataFrame:
             "event_time": S.parse_wire_time(ts_text),
         }
     )
-    present = lambda c: ~J.is_absent(F.col(f"__{c}"))
+
+    def present(c: str):
+        return ~J.is_absent(F.col(f"__{c}"))
+
     bad = (
         (present("id") & F.col("id").isNull())
         | (present("price") & F.col("price").isNull())
