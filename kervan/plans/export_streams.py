@@ -54,9 +54,9 @@ def resume_window_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bursty_window_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The export on bursty input: the feed arrives in six-hour arrival segments taken
-    four at a time (a bounded amount per trigger), the CSV stage is widened to 16
-    writers and files are capped at 500 rows."""
+    """The export on bursty input: micro-batches fire every second (flush by time) and
+    take at most four six-hour arrival segments each (flush by amount), the CSV
+    stage is widened to 16 writers and files are capped at 500 rows."""
     tables.price_feed(spark, tables_dir)
     work = new_work_dir(spark, "bursty_window_export")
     write_segments(
@@ -67,6 +67,6 @@ def bursty_window_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = WE.ExportPaths(f"{work}/export")
     policy = WE.WritePolicy(partitions=16, max_records_per_file=500)
     stream = topic_stream(spark, f"{work}/topic", max_files_per_trigger=4)
-    WE.run_export(stream, paths, policy)
+    WE.run_export(stream, paths, policy, processing_time="1 second")
     WE.flush(spark, paths, policy)
     return WE.committed_csv(spark, paths)
