@@ -84,10 +84,6 @@ def gross_price(price: Column, rate: Column) -> Column:
     return price.cast("double") * (F.lit(1.0) + rate)
 
 
-def epoch_millis_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
 def tumble_start(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned tumbling window of ``seconds`` holding ``ts``."""
     size = seconds * 1_000_000

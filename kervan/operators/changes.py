@@ -27,7 +27,6 @@ LISTINGS_TOPIC = "mkt.shop.listings"
 FAVORITES_TOPIC = "mkt.shop.favorites"
 
 OPS = ("c", "u", "d", "r")
-ACTIONS = {"c": "upsert", "r": "upsert", "u": "update", "d": "delete"}
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ def _feed_path(tables_dir: str) -> str:
 
 
 def _run(spark: SparkSession, tables_dir: str, job: str, policy: WE.WritePolicy = WE.WritePolicy()) -> WE.ExportPaths:
+    """Run the export over the stored feed to the end of its input."""
     tables.price_feed(spark, tables_dir)
     paths = WE.ExportPaths(new_work_dir(spark, job))
     WE.run_export(topic_stream(spark, _feed_path(tables_dir)), paths, policy)
@@ -29,6 +30,11 @@ def window_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return WE.committed_csv(spark, _run(spark, tables_dir, "window_export"))
 
 
+def late_records_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records the streaming export dropped as late, as it recorded them."""
+    return WE.dropped_late(spark, _run(spark, tables_dir, "late_records_dropped"))
+
+
 def feed_rows_per_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records kept and offers emitted per window, reported as each window closes."""
     return WE.committed_counts(spark, _run(spark, tables_dir, "feed_rows_per_window"))

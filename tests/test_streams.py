@@ -60,3 +60,20 @@ def test_topic_copy_and_archive_keep_every_record(spark, sf0001):
     archived = topic_streams.archive_change_records(spark, sf0001)
     assert rows(archived.drop("arrival_date")) == rows(raw)
     assert archived.filter(F.col("arrival_date") != F.to_date("timestamp")).count() == 0
+
+
+def test_stream_counts_the_same_late_rows_as_batch(spark, sf0001):
+    dropped = export_streams.late_records_dropped(spark, sf0001).select("topic", "partition", "offset")
+    batch = pricing.late_price_rows(spark, sf0001).select("topic", "partition", "offset")
+    assert rows(dropped) == rows(batch)
+
+
+def test_sql_append_twice_doubles_rows(spark, sf0001, scratch):
+    from kervan.plans import documents
+    from kervan.sources import jdbc
+
+    target = jdbc.derby_target(f"{scratch}/db")
+    good, _ = documents.flatten_split(documents.scan_documents(spark, sf0001))
+    sql_targets.append_flattened(spark, good, target)
+    sql_targets.append_flattened(spark, good, target)
+    assert jdbc.read(spark, target, sql_targets.FLAT_TABLE).count() == 2 * good.count()
