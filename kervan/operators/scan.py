@@ -72,7 +72,8 @@ def running(
     ``order`` must be a total order within each key (ties make prefixes ambiguous).
     """
     spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many ranges as the session's shuffle width, but no more than a few per core.
+    n = ranges or min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     tmp = {a.name: (f"__v_{a.name}", f"__l_{a.name}", f"__c_{a.name}") for a in aggregates}
 
     staged = df.select("*", *[a.value.alias(tmp[a.name][0]) for a in aggregates])
@@ -121,3 +122,11 @@ def running(
         ],
     )
     return out
+
+
+def number_rows(df: DataFrame, order: list[str], name: str = "seq", start: int = 0) -> DataFrame:
+    """Add a gapless row number ``name`` (``start``, ``start`` + 1, ...) in ``order``
+    across the whole table, however it is partitioned: a running count over the
+    range-partitioned table, with no single-task window."""
+    counted = running(df, keys=[], order=order, aggregates=[Running("__n", "sum", F.lit(1), inclusive=True)])
+    return counted.withColumn(name, (F.col("__n") - 1 + F.lit(start)).cast("bigint")).drop("__n")

@@ -6,9 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kervan.functions import json as J
 from kervan.functions import scalars as S
-from kervan.operators.scan import Running, running
+from kervan.operators.scan import number_rows
 from kervan.plans import tables
 from kervan.session import new_work_dir
 from kervan.sources import offers as O
@@ -26,8 +25,7 @@ def numbered_offers(lines: DataFrame) -> DataFrame:
     """Valid lines in ``line_no`` order with a gapless ``seq`` from 0 across the whole
     input, however it is partitioned (a range-partitioned running count)."""
     good = O.parse_offer_lines(lines).filter(~F.col("bad"))
-    counted = running(good, keys=[], order=["line_no"], aggregates=[Running("__n", "sum", F.lit(1), inclusive=True)])
-    return counted.withColumn("seq", (F.col("__n") - 1).cast("bigint")).drop("__n")
+    return number_rows(good, order=["line_no"], name="seq")
 
 
 def stamp_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
