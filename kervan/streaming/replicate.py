@@ -16,9 +16,11 @@ overwritten by the replay.  Because summaries merge by "max by log position",
 the replica does not depend on how records were split into batches or on arrival
 order, and redelivered records change nothing.
 
-``publish_replica`` merges the committed log with the starting replica and writes
-the current replica table.  The log grows by one small folder per batch;
-``compact_log`` merges it into one summary per key, which later reads start from.
+``publish_replica`` brings the replica table up to date: the first time from the
+starting replica and the whole log, later by merging only newly committed batches
+into a hash-bucketed per-key state and rewriting the buckets they touch.  The log
+grows by one small folder per batch; ``compact_log`` merges it into one summary per
+key, which full reads start from.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kervan.operators import changes as C
-from kervan.session import spread
+from kervan.session import cut_lineage, spread
 from kervan.sources import fs
 
 
@@ -153,7 +155,7 @@ def compact_log(spark: SparkSession, paths: ReplicaPaths, spec: C.ImageSpec = C.
 def current_replica(
     spark: SparkSession, base: DataFrame, paths: ReplicaPaths, spec: C.ImageSpec = C.LISTING_IMAGE
 ) -> DataFrame:
-    """The starting replica ``base`` with every committed batch applied."""
+    """The starting replica ``base`` with every committed batch applied (one join)."""
     log = committed_log(spark, paths)
     base = base.select(*spec.columns)
     if log is None:
@@ -162,17 +164,94 @@ def current_replica(
     return C.apply_net_changes(base, net, spec)
 
 
+BUCKETS = 64
+
+
+def _bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _state_rows(base: DataFrame, summary: DataFrame, spec: C.ImageSpec, buckets: int) -> DataFrame:
+    """Per key: whether the base had it, its base row, and the merged change summary."""
+    k = spec.key
+    b = base.select(k, F.struct(*[F.col(c) for c in spec.values]).alias("base"), F.lit(True).alias("in_base"))
+    j = b.join(summary.select(k, "last", "anchor"), k, "full_outer")
+    return j.select(
+        k,
+        _bucket(k, buckets).alias("bucket"),
+        F.coalesce(F.col("in_base"), F.lit(False)).alias("in_base"),
+        "base",
+        "last",
+        "anchor",
+    )
+
+
+def _derive(state: DataFrame, spec: C.ImageSpec) -> DataFrame:
+    """Replica rows from state rows: the fold's rule applied to each key."""
+    op = F.col("anchor.op")
+    no_change = F.col("last").isNull()
+    present = (no_change & F.col("in_base")) | op.isin("c", "r") | (op.isNull() & ~no_change & F.col("in_base"))
+    return state.filter(present).select(
+        spec.key,
+        "bucket",
+        *[F.when(no_change, F.col(f"base.{c}")).otherwise(F.col(f"last.{c}")).alias(c) for c in spec.values],
+    )
+
+
+def _published(spark: SparkSession, paths: ReplicaPaths) -> int | None:
+    done = [int(n.split("-")[1]) for n in fs.list_names(spark, paths.commits) if n.startswith("published-")]
+    return max(done) if done else None
+
+
 def publish_replica(
-    spark: SparkSession, base: DataFrame, paths: ReplicaPaths, spec: C.ImageSpec = C.LISTING_IMAGE
+    spark: SparkSession,
+    base: DataFrame,
+    paths: ReplicaPaths,
+    spec: C.ImageSpec = C.LISTING_IMAGE,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Write the current replica as a new table version and return it read back.
-
-    Versions are numbered by the newest committed batch, so publishing twice after
-    the same batches writes the same version again."""
-    version = (_committed(spark, paths) or [-1])[-1]
-    out = f"{paths.replica}/version={version}"
-    current_replica(spark, base, paths, spec).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Bring the replica table up to the newest committed batch and return it.
+
+    The replica and a per-key state table (base row + merged change summary) are
+    stored hash-bucketed by key.  The first publish builds both from the base and
+    the whole log; later ones merge only the batches committed since the previous
+    publish and rewrite only the buckets those batches touch (dynamic partition
+    overwrite), so the cost follows the changes, not the table.  Merging is max by
+    lsn, so repeating a publish after a crash is harmless.
+    """
+    batches = _committed(spark, paths)
+    if not batches:
+        return base.select(*spec.columns)
+    upto, previous = batches[-1], _published(spark, paths)
+    state_path, replica_path = f"{paths.root}/state", paths.replica
+    if previous is None:
+        log = committed_log(spark, paths)
+        state = _state_rows(base.select(*spec.columns), C.merge_partials(log, spec), spec, buckets)
+        state.write.mode("overwrite").partitionBy("bucket").parquet(state_path)
+        _derive(spark.read.parquet(state_path), spec).write.mode("overwrite").partitionBy("bucket").parquet(replica_path)
+    elif upto > previous:
+        fresh = [b for b in batches if b > previous]
+        delta = C.merge_partials(spark.read.parquet(*[f"{paths.log}/batch={b}" for b in fresh]), spec)
+        delta = delta.withColumn("bucket", _bucket(spec.key, buckets))
+        # At most ``buckets`` values: the folders this publish rewrites.
+        touched = [r[0] for r in delta.select("bucket").distinct().collect()]
+        old = spark.read.parquet(state_path).filter(F.col("bucket").isin(touched))
+        k = spec.key
+        merged = old.alias("o").join(delta.alias("d"), [k, "bucket"], "full_outer").select(
+            k,
+            "bucket",
+            F.coalesce(F.col("o.in_base"), F.lit(False)).alias("in_base"),
+            F.col("o.base").alias("base"),
+            F.greatest(F.col("o.last"), F.col("d.last")).alias("last"),
+            F.greatest(F.col("o.anchor"), F.col("d.anchor")).alias("anchor"),
+        )
+        # Materialise before overwriting the folders it was read from.
+        merged = cut_lineage(merged)
+        dynamic = {"partitionOverwriteMode": "dynamic"}
+        merged.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(state_path)
+        _derive(merged, spec).write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(replica_path)
+    fs.write_marker(spark, f"{paths.commits}/published-{upto}", str(upto))
+    return spark.read.parquet(replica_path).select(*spec.columns)
 
 
 def quarantined(spark: SparkSession, paths: ReplicaPaths) -> DataFrame:
