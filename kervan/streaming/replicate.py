@@ -29,6 +29,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kervan.operators import changes as C
 from kervan.session import cut_lineage, spread
@@ -198,6 +199,25 @@ def _derive(state: DataFrame, spec: C.ImageSpec) -> DataFrame:
     )
 
 
+def _schemas(spec: C.ImageSpec) -> tuple[T.StructType, T.StructType]:
+    """Declared schemas of the bucketed state and replica tables (an empty table has
+    no data files to infer them from)."""
+    key = T.StructField(spec.key, spec.spark_schema[spec.key].dataType)
+    bucket = T.StructField("bucket", T.IntegerType())
+    image = [f for f in spec.spark_schema.fields if f.name != spec.key]
+    state = T.StructType(
+        [
+            key,
+            bucket,
+            T.StructField("in_base", T.BooleanType()),
+            T.StructField("base", T.StructType(image)),
+            T.StructField("last", T.StructType([T.StructField("seq", T.LongType()), *image])),
+            T.StructField("anchor", T.StructType([T.StructField("seq", T.LongType()), T.StructField("op", T.StringType())])),
+        ]
+    )
+    return state, T.StructType([key, bucket, *image])
+
+
 def _published(spark: SparkSession, paths: ReplicaPaths) -> int | None:
     done = [int(n.split("-")[1]) for n in fs.list_names(spark, paths.commits) if n.startswith("published-")]
     return max(done) if done else None
@@ -224,18 +244,19 @@ def publish_replica(
         return base.select(*spec.columns)
     upto, previous = batches[-1], _published(spark, paths)
     state_path, replica_path = f"{paths.root}/state", paths.replica
+    state_schema, replica_schema = _schemas(spec)
     if previous is None:
         log = committed_log(spark, paths)
         state = _state_rows(base.select(*spec.columns), C.merge_partials(log, spec), spec, buckets)
         state.write.mode("overwrite").partitionBy("bucket").parquet(state_path)
-        _derive(spark.read.parquet(state_path), spec).write.mode("overwrite").partitionBy("bucket").parquet(replica_path)
+        _derive(spark.read.schema(state_schema).parquet(state_path), spec).write.mode("overwrite").partitionBy("bucket").parquet(replica_path)
     elif upto > previous:
         fresh = [b for b in batches if b > previous]
         delta = C.merge_partials(spark.read.parquet(*[f"{paths.log}/batch={b}" for b in fresh]), spec)
         delta = delta.withColumn("bucket", _bucket(spec.key, buckets))
         # At most ``buckets`` values: the folders this publish rewrites.
         touched = [r[0] for r in delta.select("bucket").distinct().collect()]
-        old = spark.read.parquet(state_path).filter(F.col("bucket").isin(touched))
+        old = spark.read.schema(state_schema).parquet(state_path).filter(F.col("bucket").isin(touched))
         k = spec.key
         merged = old.alias("o").join(delta.alias("d"), [k, "bucket"], "full_outer").select(
             k,
@@ -251,7 +272,7 @@ def publish_replica(
         merged.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(state_path)
         _derive(merged, spec).write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(replica_path)
     fs.write_marker(spark, f"{paths.commits}/published-{upto}", str(upto))
-    return spark.read.parquet(replica_path).select(*spec.columns)
+    return spark.read.schema(replica_schema).parquet(replica_path).select(*spec.columns)
 
 
 def quarantined(spark: SparkSession, paths: ReplicaPaths) -> DataFrame:

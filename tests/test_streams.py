@@ -77,3 +77,29 @@ def test_sql_append_twice_doubles_rows(spark, sf0001, scratch):
     sql_targets.append_flattened(spark, good, target)
     sql_targets.append_flattened(spark, good, target)
     assert jdbc.read(spark, target, sql_targets.FLAT_TABLE).count() == 2 * good.count()
+
+
+def test_incremental_publish_with_late_changes(spark, scratch):
+    from datetime import datetime
+
+    from helpers import envelope, listing, records
+    from kervan.streaming import replicate as RS
+
+    base = spark.createDataFrame(
+        [(1, "t", "d", 5, "s", datetime(2025, 1, 1))],
+        "id bigint, title string, description string, price int, seller string, created_at timestamp_ntz",
+    )
+    paths = RS.ReplicaPaths(scratch)
+    # Batch 0: delete of 1 (lsn 3) and an update of absent id 2 (lsn 5).
+    RS.apply_batch(records(spark, [envelope("d", before=listing(1), lsn=3), envelope("u", after=listing(2, 50), lsn=5)]),
+                   0, paths, "mkt.shop.listings", RS.C.LISTING_IMAGE)
+    first = {r.id: r.price for r in RS.publish_replica(spark, base, paths, buckets=4).collect()}
+    assert first == {}
+    # Batch 1 arrives late with older changes: an insert of 2 (lsn 4) and of 1 (lsn 2).
+    RS.apply_batch(records(spark, [envelope("c", after=listing(2, 40), lsn=4), envelope("c", after=listing(1, 9), lsn=2)]),
+                   1, paths, "mkt.shop.listings", RS.C.LISTING_IMAGE)
+    second = {r.id: r.price for r in RS.publish_replica(spark, base, paths, buckets=4).collect()}
+    # In log order: 1 is c(2) then d(3) -> absent; 2 is c(4) then u(5) -> 50.
+    assert second == {2: 50}
+    # Publishing again changes nothing.
+    assert {r.id: r.price for r in RS.publish_replica(spark, base, paths, buckets=4).collect()} == {2: 50}
