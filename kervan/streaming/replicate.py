@@ -104,15 +104,25 @@ def run_replication(
     topic: str = C.LISTINGS_TOPIC,
     spec: C.ImageSpec = C.LISTING_IMAGE,
     stop_at: tuple[int, str] | None = None,
+    base: DataFrame | None = None,
+    publish_every: int | None = None,
 ) -> None:
     """Consume everything available on ``stream`` (``availableNow``) and return.
 
-    ``stop_at`` = (batch id, 'before_commit' | 'after_commit') stops the run on
-    purpose at that point; running again with the same paths resumes from the
-    checkpoint.
+    With ``base`` and ``publish_every`` = N, the replica table is published
+    (incrementally) after every N-th committed batch, so readers see it current while
+    the stream runs.  ``stop_at`` = (batch id, 'before_commit' | 'after_commit')
+    stops the run on purpose at that point; running again with the same paths
+    resumes from the checkpoint.
     """
+
+    def process(df: DataFrame, batch_id: int) -> None:
+        apply_batch(df, batch_id, paths, topic, spec, stop_at)
+        if base is not None and publish_every and batch_id % publish_every == 0:
+            publish_replica(df.sparkSession, base, paths, spec)
+
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, paths, topic, spec, stop_at))
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
