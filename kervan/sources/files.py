@@ -47,3 +47,36 @@ def write_partitioned(
         .format(fmt)
         .save(path)
     )
+
+
+# Comma-separated output: RFC 4180 quoting (a quote inside a field is doubled), text
+# kept exactly (no trimming), times as 'yyyy-MM-dd HH:mm:ss', no header line.
+CSV_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "header": "false",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+}
+
+
+def write_csv(
+    df: DataFrame, path: str, partitions: int | None = None, max_records_per_file: int | None = None
+) -> None:
+    """Write ``df`` as comma-separated part files, one line per row, fields quoted
+    where needed.  ``partitions`` sets the number of writers, ``max_records_per_file``
+    caps file size.  Replaces whatever a previous attempt left at ``path``."""
+    if partitions:
+        df = df.repartition(partitions)
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+    writer.csv(path)
+
+
+def read_csv(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """Read CSV written by ``write_csv`` under a declared schema."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)

@@ -40,15 +40,33 @@ def parse_offer_lines(lines: DataFrame, text: str = "line") -> DataFrame:
     return J.evaluate_once(out, [*typed, "bad"])
 
 
-def publish_json(rows: DataFrame, topic_dir: str) -> None:
-    """Append rows as topic records: the value is the JSON object of the offer fields
-    (nulls written as null) plus ``timestamp_column`` = ``sent_at``; no key."""
+def publish_json(
+    rows: DataFrame,
+    topic_dir: str | None = None,
+    bootstrap_servers: str | None = None,
+    topic: str = "market.offers.priced",
+) -> None:
+    """Publish rows as topic records without a key: the value is the UTF-8 JSON object
+    of the offer fields (nulls written as null) plus ``timestamp_column`` = ``sent_at``.
+
+    With ``bootstrap_servers`` the records go to Kafka's ``topic``; otherwise they are
+    appended to the stored topic at ``topic_dir`` (with ``line_no`` kept alongside)."""
     value = F.to_json(
         F.struct(
             "id", "product", "description", "price", "kdv", F.col("sent_at").alias("timestamp_column")
         ),
         {"ignoreNullFields": "false"},
     )
-    rows.select("line_no", F.lit(None).cast("string").alias("key"), value.alias("value")).write.mode(
-        "append"
-    ).parquet(topic_dir)
+    records = rows.select("line_no", F.lit(None).cast("string").alias("key"), value.alias("value"))
+    if bootstrap_servers:
+        (
+            records.select("key", "value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", topic)
+            .save()
+        )
+        return
+    if topic_dir is None:
+        raise ValueError("give a stored topic folder or Kafka bootstrap servers")
+    records.write.mode("append").parquet(topic_dir)

@@ -36,6 +36,7 @@ from kervan.operators.scan import Running, running
 from kervan.plans import pricing as P
 from kervan.session import spread
 from kervan.sources import fs
+from kervan.sources.files import read_csv, write_csv
 from kervan.sources.topics import RECORD_ID
 
 CSV_COLUMNS = ["id", "product", "description", "price", "kdv", "price_with_kdv", "window_start"]
@@ -43,18 +44,6 @@ CSV_SCHEMA = (
     "id bigint, product string, description string, price bigint, kdv double, "
     "price_with_kdv double, window_start timestamp"
 )
-CSV_OPTIONS = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "header": "false",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
-}
-
-
 @dataclass(frozen=True)
 class ExportPaths:
     root: str
@@ -93,13 +82,7 @@ def _emit(rows: DataFrame, out_dir: str, counts_dir: str, policy: WritePolicy) -
     """Write the distinct export rows of closing windows as CSV, and their counts."""
     rows = rows.cache()
     offers = rows.select("window_start", *P.EXPORT_COLUMNS).distinct()
-    writer_df = offers.select(*CSV_COLUMNS)
-    if policy.partitions:
-        writer_df = writer_df.repartition(policy.partitions)
-    writer = writer_df.write.mode("overwrite").options(**CSV_OPTIONS)
-    if policy.max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", str(policy.max_records_per_file))
-    writer.csv(out_dir)
+    write_csv(offers.select(*CSV_COLUMNS), out_dir, policy.partitions, policy.max_records_per_file)
     records = rows.select("window_start", *RECORD_ID).distinct().groupBy("window_start").agg(
         F.count(F.lit(1)).alias("records")
     )
@@ -221,7 +204,7 @@ def committed_csv(spark: SparkSession, paths: ExportPaths) -> DataFrame:
     dirs = [paths.sub(f"out/batch={n}") for n in names if fs.exists(spark, paths.sub(f"out/batch={n}"))]
     if not dirs:
         return spark.createDataFrame([], CSV_SCHEMA).select("window_start", *P.EXPORT_COLUMNS)
-    csv = spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(dirs)
+    csv = read_csv(spark, dirs, CSV_SCHEMA)
     return csv.select("window_start", *P.EXPORT_COLUMNS)
 
 
