@@ -16,7 +16,8 @@ State lives in plain folders below the job's root, one per batch id:
 * ``quarantine/batch=N`` records that do not decode;
 * ``out/batch=N``      CSV files of the windows that closed in batch N;
 * ``counts/batch=N``   records and offers per closed window;
-* ``commits/N``        written last, holding the running maximum event time.
+* ``commits/N``        written last, holding the running maximum event time and
+  the live pending batches, so a batch reads one marker, not the whole history.
 
 A batch with a marker is skipped on replay, and every folder is overwritten by a
 replay, so files reach ``out`` exactly once.  When the input ends, ``flush`` emits
@@ -65,12 +66,19 @@ class InjectedStop(RuntimeError):
     """Raised on purpose to stop the export at a chosen point (recovery drills)."""
 
 
-def _markers(spark: SparkSession, paths: ExportPaths) -> dict[int, dict]:
-    out = {}
-    for name in fs.list_names(spark, paths.sub("commits")):
-        if name.isdigit():
-            out[int(name)] = json.loads(fs.read_marker(spark, f"{paths.sub('commits')}/{name}") or "{}")
-    return out
+def _committed(spark: SparkSession, paths: ExportPaths) -> list[int]:
+    return sorted(int(n) for n in fs.list_names(spark, paths.sub("commits")) if n.isdigit())
+
+
+def _latest_state(spark: SparkSession, paths: ExportPaths, before: int | None = None) -> dict:
+    """The newest commit marker before ``before``: the running maximum event time and
+    the live pending batches (batch id -> largest window end among its kept rows)."""
+    ids = [b for b in _committed(spark, paths) if before is None or b < before]
+    if not ids:
+        return {"max_event_us": None, "live": {}}
+    state = json.loads(fs.read_marker(spark, paths.sub(f"commits/{ids[-1]}")) or "{}")
+    state["live"] = {int(b): e for b, e in state.get("live", {}).items()}
+    return state
 
 
 def _read_batches(spark: SparkSession, paths: ExportPaths, kind: str, batches: list[int]) -> DataFrame | None:
@@ -98,12 +106,13 @@ def export_batch(
     policy: WritePolicy = WritePolicy(),
     stop_at: tuple[int, str] | None = None,
 ) -> None:
+    """Process one micro-batch idempotently (see the module description)."""
     spark = batch.sparkSession
     marker = paths.sub(f"commits/{batch_id}")
     if fs.exists(spark, marker):
         return
-    done = {b: m for b, m in _markers(spark, paths).items() if b < batch_id}
-    prev_max = max((m["max_event_us"] for m in done.values() if m.get("max_event_us") is not None), default=None)
+    state = _latest_state(spark, paths, before=batch_id)
+    prev_max, live = state["max_event_us"], state["live"]
 
     opened = P.open_feed(spread(batch))
     opened.filter(F.col("reason").isNotNull()).select(*RECORD_ID, "reason").distinct().write.mode(
@@ -132,25 +141,28 @@ def export_batch(
         F.max(F.unix_micros("event_time")).alias("max_event"),
         F.max(F.when(~F.col("late"), F.unix_micros("window_end"))).alias("max_end"),
     ).first()
-    batch_max, batch_max_end = stats["max_event"], stats["max_end"]
     tagged.unpersist()
 
-    new_max = max(v for v in (prev_max, batch_max) if v is not None) if (prev_max or batch_max) else None
+    maxima = [v for v in (prev_max, stats["max_event"]) if v is not None]
+    new_max = max(maxima) if maxima else None
     delay = W.DELAY_SECONDS * 1_000_000
     prev_wm = prev_max - delay if prev_max is not None else None
     new_wm = new_max - delay if new_max is not None else None
+    if stats["max_end"] is not None:
+        live = {**live, batch_id: stats["max_end"]}
     if new_wm is not None and (prev_wm is None or new_wm > prev_wm):
-        # A batch whose kept rows all lie in windows that closed earlier cannot add
-        # to the closing ones, so only batches reaching past the old watermark are read.
-        live = [b for b, m in sorted(done.items()) if m.get("max_end_us") is not None and (prev_wm is None or m["max_end_us"] > prev_wm)]
-        pending = _read_batches(spark, paths, "pending", [*live, batch_id])
-        closing = pending.filter(F.unix_micros("window_end") <= F.lit(new_wm))
-        if prev_wm is not None:
-            closing = closing.filter(F.unix_micros("window_end") > F.lit(prev_wm))
-        _emit(closing, paths.sub(f"out/batch={batch_id}"), paths.sub(f"counts/batch={batch_id}"), policy)
+        # Only live batches (kept rows in windows not closed before) can hold rows of
+        # the windows closing now.
+        pending = _read_batches(spark, paths, "pending", sorted(live))
+        if pending is not None:
+            closing = pending.filter(F.unix_micros("window_end") <= F.lit(new_wm))
+            if prev_wm is not None:
+                closing = closing.filter(F.unix_micros("window_end") > F.lit(prev_wm))
+            _emit(closing, paths.sub(f"out/batch={batch_id}"), paths.sub(f"counts/batch={batch_id}"), policy)
+        live = {b: e for b, e in live.items() if e > new_wm}
     if stop_at == (batch_id, "before_commit"):
         raise InjectedStop(f"stopped after writing batch {batch_id}, before its commit marker")
-    fs.write_marker(spark, marker, json.dumps({"max_event_us": new_max, "max_end_us": batch_max_end}))
+    fs.write_marker(spark, marker, json.dumps({"max_event_us": new_max, "live": live}))
     if stop_at == (batch_id, "after_commit"):
         raise InjectedStop(f"stopped after committing batch {batch_id}, before the stream recorded it")
 
@@ -181,24 +193,20 @@ def flush(spark: SparkSession, paths: ExportPaths, policy: WritePolicy = WritePo
     marker = paths.sub("commits/final")
     if fs.exists(spark, marker):
         return
-    done = _markers(spark, paths)
-    last_max = max((m["max_event_us"] for m in done.values() if m.get("max_event_us") is not None), default=None)
-    last_wm = last_max - W.DELAY_SECONDS * 1_000_000 if last_max is not None else None
-    live = [b for b, m in sorted(done.items()) if m.get("max_end_us") is not None and (last_wm is None or m["max_end_us"] > last_wm)]
-    pending = _read_batches(spark, paths, "pending", live)
+    state = _latest_state(spark, paths)
+    pending = _read_batches(spark, paths, "pending", sorted(state["live"]))
     if pending is not None:
         still_open = pending
-        if last_max is not None:
-            still_open = pending.filter(
-                F.unix_micros("window_end") > F.lit(last_max - W.DELAY_SECONDS * 1_000_000)
-            )
+        if state["max_event_us"] is not None:
+            last_wm = state["max_event_us"] - W.DELAY_SECONDS * 1_000_000
+            still_open = pending.filter(F.unix_micros("window_end") > F.lit(last_wm))
         _emit(still_open, paths.sub("out/batch=final"), paths.sub("counts/batch=final"), policy)
     fs.write_marker(spark, marker, "final")
 
 
 def committed_csv(spark: SparkSession, paths: ExportPaths) -> DataFrame:
     """The rows held by committed CSV files, in the export's column order."""
-    names = [str(b) for b in sorted(_markers(spark, paths))]
+    names = [str(b) for b in _committed(spark, paths)]
     if fs.exists(spark, paths.sub("commits/final")):
         names.append("final")
     dirs = [paths.sub(f"out/batch={n}") for n in names if fs.exists(spark, paths.sub(f"out/batch={n}"))]
@@ -209,7 +217,7 @@ def committed_csv(spark: SparkSession, paths: ExportPaths) -> DataFrame:
 
 
 def committed_counts(spark: SparkSession, paths: ExportPaths) -> DataFrame:
-    names = [str(b) for b in sorted(_markers(spark, paths))] + ["final"]
+    names = [str(b) for b in _committed(spark, paths)] + ["final"]
     dirs = [paths.sub(f"counts/batch={n}") for n in names if fs.exists(spark, paths.sub(f"counts/batch={n}"))]
     return spark.read.parquet(*dirs).select(
         "window_start", "records", F.coalesce("offers", F.lit(0)).cast("bigint").alias("offers")
@@ -217,5 +225,5 @@ def committed_counts(spark: SparkSession, paths: ExportPaths) -> DataFrame:
 
 
 def dropped_late(spark: SparkSession, paths: ExportPaths) -> DataFrame:
-    dirs = [paths.sub(f"late/batch={b}") for b in sorted(_markers(spark, paths))]
+    dirs = [paths.sub(f"late/batch={b}") for b in _committed(spark, paths)]
     return spark.read.parquet(*dirs).distinct()
