@@ -137,7 +137,9 @@ def _compacted(spark: SparkSession, paths: ReplicaPaths) -> int | None:
     return max(upto) if upto else None
 
 
-def committed_log(spark: SparkSession, paths: ReplicaPaths) -> DataFrame | None:
+def committed_log(
+    spark: SparkSession, paths: ReplicaPaths, spec: C.ImageSpec = C.LISTING_IMAGE
+) -> DataFrame | None:
     """Summaries of every committed batch: the newest compacted folder plus the
     batches committed after it."""
     upto = _compacted(spark, paths)
@@ -145,7 +147,7 @@ def committed_log(spark: SparkSession, paths: ReplicaPaths) -> DataFrame | None:
     dirs = ([f"{paths.log}/compacted={upto}"] if upto is not None else []) + [f"{paths.log}/batch={b}" for b in batches]
     if not dirs:
         return None
-    return spark.read.parquet(*dirs)
+    return spark.read.schema(_log_schema(spec)).parquet(*dirs)
 
 
 def compact_log(spark: SparkSession, paths: ReplicaPaths, spec: C.ImageSpec = C.LISTING_IMAGE) -> None:
@@ -153,7 +155,7 @@ def compact_log(spark: SparkSession, paths: ReplicaPaths, spec: C.ImageSpec = C.
     key instead of one per batch.  Merging summaries is exact (max by lsn), and the
     compacted folder only counts once its own marker exists."""
     batches = _committed(spark, paths)
-    log = committed_log(spark, paths)
+    log = committed_log(spark, paths, spec)
     if log is None or not batches:
         return
     upto = batches[-1]
@@ -167,7 +169,7 @@ def current_replica(
     spark: SparkSession, base: DataFrame, paths: ReplicaPaths, spec: C.ImageSpec = C.LISTING_IMAGE
 ) -> DataFrame:
     """The starting replica ``base`` with every committed batch applied (one join)."""
-    log = committed_log(spark, paths)
+    log = committed_log(spark, paths, spec)
     base = base.select(*spec.columns)
     if log is None:
         return base
@@ -175,7 +177,6 @@ def current_replica(
     return C.apply_net_changes(base, net, spec)
 
 
-BUCKETS = 64
 
 
 def _bucket(key: str, buckets: int):
@@ -228,9 +229,30 @@ def _schemas(spec: C.ImageSpec) -> tuple[T.StructType, T.StructType]:
     return state, T.StructType([key, bucket, *image])
 
 
-def _published(spark: SparkSession, paths: ReplicaPaths) -> int | None:
+def _log_schema(spec: C.ImageSpec) -> T.StructType:
+    """Declared schema of a change-log folder (a batch without changes writes none)."""
+    state, _ = _schemas(spec)
+    return T.StructType(
+        [state[spec.key], state["last"], state["anchor"], T.StructField("n_changes", T.LongType())]
+    )
+
+
+def _published(spark: SparkSession, paths: ReplicaPaths) -> tuple[int | None, int | None]:
+    """(newest published batch, bucket count of the published tables)."""
     done = [int(n.split("-")[1]) for n in fs.list_names(spark, paths.commits) if n.startswith("published-")]
-    return max(done) if done else None
+    if not done:
+        return None, None
+    upto = max(done)
+    return upto, int(fs.read_marker(spark, f"{paths.commits}/published-{upto}") or 0) or None
+
+
+def _write_buckets(df: DataFrame, path: str, buckets: int, dynamic: bool) -> None:
+    """Write one file per bucket folder: rows are clustered by bucket first, so no
+    task writes a small file into every folder."""
+    writer = df.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def publish_replica(
@@ -238,7 +260,7 @@ def publish_replica(
     base: DataFrame,
     paths: ReplicaPaths,
     spec: C.ImageSpec = C.LISTING_IMAGE,
-    buckets: int = BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Bring the replica table up to the newest committed batch and return it.
 
@@ -247,44 +269,63 @@ def publish_replica(
     the whole log; later ones merge only the batches committed since the previous
     publish and rewrite only the buckets those batches touch (dynamic partition
     overwrite), so the cost follows the changes, not the table.  Merging is max by
-    lsn, so repeating a publish after a crash is harmless.
+    lsn, so repeating a publish after a crash is harmless.  The bucket count is fixed
+    by the first publish (default: the session's shuffle width) and reused after.
     """
     batches = _committed(spark, paths)
     if not batches:
         return base.select(*spec.columns)
-    upto, previous = batches[-1], _published(spark, paths)
+    upto = batches[-1]
+    previous, stored_buckets = _published(spark, paths)
+    buckets = stored_buckets or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     state_path, replica_path = f"{paths.root}/state", paths.replica
     state_schema, replica_schema = _schemas(spec)
     if previous is None:
-        log = committed_log(spark, paths)
+        log = committed_log(spark, paths, spec)
         state = _state_rows(base.select(*spec.columns), C.merge_partials(log, spec), spec, buckets)
-        state.write.mode("overwrite").partitionBy("bucket").parquet(state_path)
-        _derive(spark.read.schema(state_schema).parquet(state_path), spec).write.mode("overwrite").partitionBy("bucket").parquet(replica_path)
+        _write_buckets(state, state_path, buckets, dynamic=False)
+        written = spark.read.schema(state_schema).parquet(state_path)
+        _write_buckets(_derive(written, spec), replica_path, buckets, dynamic=False)
     elif upto > previous:
-        fresh = [b for b in batches if b > previous]
-        delta = C.merge_partials(spark.read.parquet(*[f"{paths.log}/batch={b}" for b in fresh]), spec)
-        delta = delta.withColumn("bucket", _bucket(spec.key, buckets))
-        # At most ``buckets`` values: the folders this publish rewrites.
-        touched = [r[0] for r in delta.select("bucket").distinct().collect()]
-        old = spark.read.schema(state_schema).parquet(state_path).filter(F.col("bucket").isin(touched))
-        k = spec.key
-        merged = old.alias("o").join(delta.alias("d"), [k, "bucket"], "full_outer").select(
-            k,
-            "bucket",
-            F.coalesce(F.col("o.in_base"), F.lit(False)).alias("in_base"),
-            F.col("o.base").alias("base"),
-            F.greatest(F.col("o.last"), F.col("d.last")).alias("last"),
-            F.greatest(F.col("o.anchor"), F.col("d.anchor")).alias("anchor"),
-        )
-        # Materialise before overwriting the folders it was read from.
-        merged = cut_lineage(merged)
-        dynamic = {"partitionOverwriteMode": "dynamic"}
-        merged.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(state_path)
-        _derive(merged, spec).write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(replica_path)
-    fs.write_marker(spark, f"{paths.commits}/published-{upto}", str(upto))
+        _merge_fresh(spark, paths, spec, [b for b in batches if b > previous], buckets, state_path, replica_path)
+    fs.write_marker(spark, f"{paths.commits}/published-{upto}", str(buckets))
     return spark.read.schema(replica_schema).parquet(replica_path).select(*spec.columns)
 
 
+def _merge_fresh(
+    spark: SparkSession,
+    paths: ReplicaPaths,
+    spec: C.ImageSpec,
+    fresh: list[int],
+    buckets: int,
+    state_path: str,
+    replica_path: str,
+) -> None:
+    """Merge newly committed batches into the state and rewrite the touched buckets."""
+    state_schema, _ = _schemas(spec)
+    log = spark.read.schema(_log_schema(spec)).parquet(*[f"{paths.log}/batch={b}" for b in fresh])
+    delta = C.merge_partials(log, spec)
+    delta = delta.withColumn("bucket", _bucket(spec.key, buckets))
+    # At most ``buckets`` values: the folders this publish rewrites.
+    touched = [r[0] for r in delta.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    old = spark.read.schema(state_schema).parquet(state_path).filter(F.col("bucket").isin(touched))
+    k = spec.key
+    merged = old.alias("o").join(delta.alias("d"), [k, "bucket"], "full_outer").select(
+        k,
+        "bucket",
+        F.coalesce(F.col("o.in_base"), F.lit(False)).alias("in_base"),
+        F.col("o.base").alias("base"),
+        F.greatest(F.col("o.last"), F.col("d.last")).alias("last"),
+        F.greatest(F.col("o.anchor"), F.col("d.anchor")).alias("anchor"),
+    )
+    # Materialise before overwriting the folders it was read from.
+    merged = cut_lineage(merged)
+    _write_buckets(merged, state_path, len(touched), dynamic=True)
+    _write_buckets(_derive(merged, spec), replica_path, len(touched), dynamic=True)
+
+
 def quarantined(spark: SparkSession, paths: ReplicaPaths) -> DataFrame:
     """Every quarantined record once, over all committed batches."""
     batches = _committed(spark, paths)
