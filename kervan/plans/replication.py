@@ -401,3 +401,11 @@ def favorites_per_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lst.join(fav.withColumnRenamed("listing_id", "id"), "id", "left").select(
         "id", F.coalesce(F.col("favorites"), F.lit(0)).cast("bigint").alias("favorites")
     )
+
+
+def favorites_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current favorites whose listing is absent from the listing replica: the
+    referential drift between the two replicas (deleted or never-captured listings)."""
+    fav = favorites_replica(spark, tables_dir)
+    listings = replica(spark, tables_dir).select(F.col("id").alias("listing_id"))
+    return fav.join(listings, "listing_id", "left_anti").select("id", "listing_id", "member_ref", "created_at")

@@ -263,6 +263,8 @@ def test_favorites(spark, folder, decoded):
     counts = Counter(table.values())
     got = {r.id: r.favorites for r in replication.favorites_per_listing(spark, folder).collect()}
     assert got == {k: counts.get(k, 0) for k in rep}
+    orphans = {r.id: r.listing_id for r in replication.favorites_orphans(spark, folder).collect()}
+    assert orphans == {k: v for k, v in table.items() if v not in rep}
 
 
 def test_feed_reports(spark, folder):
