@@ -52,9 +52,9 @@ template test text thread time timeout timestamp title token total trace transac
 upload url user username util uuid valid value variable vector version view void volume width window worker write
 """.strip()
 
-WINDOW = 200  # characters of text on either side that prime the compressor
+WINDOW = 500  # characters of text on either side that prime the compressor
 CONTEXT = 40  # characters before a candidate that are searched for a sensitive word
-NOVELTY = 0.62  # least compressed bytes per character; identifiers stay below 0.5
+NOVELTY = 0.86  # least compressed bytes per character; random strings add about 1, identifiers 0.6
 
 Span = tuple[int, int, str]
 
@@ -62,7 +62,7 @@ Span = tuple[int, int, str]
 @lru_cache(maxsize=1)
 def _compressor() -> zstandard.ZstdCompressor:
     words = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=3, dict_data=words, write_content_size=False)
+    return zstandard.ZstdCompressor(level=19, dict_data=words, write_content_size=False)
 
 
 def marginal_bytes(before: str, candidate: str, after: str) -> float:
