@@ -12,6 +12,25 @@ from pyspark.sql.types import StructType
 BROADCAST_ROWS = 100_000
 
 
+class Memo(dict):
+    """Results of ``compute`` by argument.  Holds at most twice ``size``: when full, what was
+    added or used since the last time stays and the rest is forgotten."""
+
+    def __init__(self, compute: Callable, size: int):
+        super().__init__()
+        self.compute, self.size, self.older = compute, size, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -20,8 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from kervan.llm.common import Memo
+
 SPACE = "▁"
-_MEMO = 500_000
+_MEMO = 200_000
 # No piece has a space after another character, so merges never leave such a chunk.
 _CHUNK = re.compile(" *[^ ]+| +")
 
@@ -85,31 +87,19 @@ class MergeModel:
         return b"".join([self.surfaces[i] for i in ids]).decode(errors="replace")[1:]
 
 
-class _Memo(dict):
-    """Ids, packed as 32-bit numbers, by chunk; forgets all when full."""
-
-    def __init__(self, model: MergeModel, dropout: float, key: int):
-        super().__init__()
-        self.made_by = model, dropout, key
-
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= _MEMO:
-            self.clear()
-        model, dropout, key = self.made_by
-        packed = np.array(model.merge(chunk, dropout, key), "<i4").tobytes()
-        if len(chunk) < 100:
-            self[chunk] = packed
-        return packed
-
-
 @lru_cache(maxsize=1)
 def _model(model: bytes) -> MergeModel:
     return MergeModel(model)
 
 
 @lru_cache(maxsize=1)
-def _memo(model: bytes, dropout: float, seed: int, variants: int) -> list[_Memo]:
-    return [_Memo(_model(model), dropout, zlib.crc32(f"{seed}:{v}".encode())) for v in range(variants)]
+def _memos(model: bytes, dropout: float, seed: int, variants: int) -> list[Memo]:
+    """Ids, packed as 32-bit numbers, by chunk, for each variant and all tasks of a worker process."""
+
+    def memo(key: int) -> Memo:
+        return Memo(lambda chunk: np.array(_model(model).merge(chunk, dropout, key), "<i4").tobytes(), _MEMO // variants)
+
+    return [memo(zlib.crc32(f"{seed}:{v}".encode())) for v in range(variants)]
 
 
 def read_model(model_file: str) -> bytes:
@@ -128,7 +118,7 @@ def encode(spark: SparkSession, model: bytes, text: Column | str, key: Column |
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array, ways: pa.Array) -> pa.Array:
-        memos = _memo(shared.value, dropout, seed, variants)
+        memos = _memos(shared.value, dropout, seed, variants)
         packed = []
         for text, way in zip(texts, ways):
             value = text.as_py()

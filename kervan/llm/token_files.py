@@ -109,7 +109,7 @@ class WordEncoder:
     _SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
     # ASCII, Latin letters and marks without superscripts and fractions, Greek, Cyrillic, punctuation
     _PLAIN = re.compile("[\t\n\r -~\xa1-\xb1\xb4\xb6-\xb8\xba\xbb\xbf-ɏΑ-ΡΣ-ωЀ-ҁ‐-‧‰-⁞€]*")
-    _MEMO = 700_000
+    _MEMO = 400_000
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer

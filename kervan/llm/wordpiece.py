@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from kervan.llm.common import map_text
+from kervan.llm.common import Memo, map_text
 
 WORD_START = "▁"
-_MEMO = 500_000
+_MEMO = 200_000
 _UNKNOWN = 1 << 40  # added to a memo entry's count to mark an unknown word
 
 
@@ -70,24 +70,11 @@ class PieceCounter:
         return n
 
 
-class _Memo(dict):
-    """Counts by word; forgets all when full."""
-
-    def __init__(self, counter: PieceCounter):
-        super().__init__()
-        self.counter = counter
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= _MEMO:
-            self.clear()
-        value = self[word] = self.counter.count(word) or _UNKNOWN + 1
-        return value
-
-
 @lru_cache(maxsize=1)
-def _memo(pieces: tuple[str, ...]) -> _Memo:
-    """One for each worker process, which runs many tasks."""
-    return _Memo(PieceCounter(pieces))
+def _memo(pieces: tuple[str, ...]) -> Memo:
+    """Counts by word, for all tasks of a worker process."""
+    count = PieceCounter(pieces).count
+    return Memo(lambda word: count(word) or _UNKNOWN + 1, _MEMO)
 
 
 def model_pieces(model_file: str) -> list[str]:
