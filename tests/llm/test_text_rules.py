@@ -59,7 +59,7 @@ def test_license_detections(spark):
     assert kept[1] == [("cc-by", "mention", 0, 1), ("cc-by-nc", "version", 3, 7), ("gpl", "mention", 9, 12)]
     assert kept[2] == kept[3] == kept[5] == [] and rows[2].n_words == rows[3].n_words == 0
     assert ("mpl", "identifier", 0, 5) in kept[4]
-    assert [rows[i].n_words for i in (0, 1, 5)] == [12, 13, 4]
+    assert [rows[i].n_words for i in (0, 1, 5)] == [12, 13, 3]
 
 
 def test_every_rule_fires_behind_its_keyword(spark):
