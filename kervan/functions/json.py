@@ -11,12 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_END = "end of text"
+
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse(text: Column | str) -> Column:
-    """JSON text -> VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text -> VARIANT; null unless the whole text is one valid JSON value.
+
+    The parser stops after the first value and ignores the rest.  So the text is read as the first of two
+    array elements: the second is found in its place only if nothing else follows the text.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.get(F.transform(F.array(pair), lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant"))), F.lit(0))
 
 
 def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:

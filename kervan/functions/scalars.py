@@ -14,17 +14,17 @@ INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
 # Text layout of creation times in change images: whole seconds, UTC, literal Z.
-ISO_Z_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+ISO_Z_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 ISO_Z_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 # Event-time layout of the price feed: whole seconds with an optional fraction.
-WIRE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+WIRE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # A decimal number in text: optional sign, digits with an optional fraction, and
 # surrounding white space.
-NUMERIC_TEXT_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
-DIGITS_PATTERN = r"^[0-9]+$"
+NUMERIC_TEXT_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def truncate_text_to_long(text: Column) -> Column:

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kervan.session import cut_lineage
@@ -69,11 +69,12 @@ def running(
 ) -> DataFrame:
     """Add one column per ``Running`` holding its running value per key in ``order``.
 
-    ``order`` must be a total order within each key (ties make prefixes ambiguous).
+    ``order`` must be a total order within each key (ties make prefixes ambiguous).  All
+    columns of ``df`` are written to the checkpoint once: select the needed ones first.
     """
     spark = df.sparkSession
-    # As many ranges as the session's shuffle width, but no more than a few per core.
-    n = ranges or min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    # The shuffle width is set for the data's volume; cores may still be joining the cluster.
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tmp = {a.name: (f"__v_{a.name}", f"__l_{a.name}", f"__c_{a.name}") for a in aggregates}
 
     staged = df.select("*", *[a.value.alias(tmp[a.name][0]) for a in aggregates])
@@ -83,29 +84,24 @@ def running(
         )
     )
 
-    base = Window.partitionBy(*keys, "__range").orderBy(*order)
+    # Spark extends a frame that starts at the first row, but computes one that ends at the
+    # last row anew for every row.  So later rows are taken as earlier ones in reverse order.
+    def frame(by: list[str], within: list[str], a: Running) -> WindowSpec:
+        ordered = Window.partitionBy(*by).orderBy(*[F.desc(c) if a.backward else F.asc(c) for c in within])
+        return ordered.rowsBetween(Window.unboundedPreceding, 0 if a.inclusive and by[-1:] == ["__range"] else -1)
+
     local_cols = []
     for a in aggregates:
-        if a.backward:
-            frame = base.rowsBetween(0 if a.inclusive else 1, Window.unboundedFollowing)
-        else:
-            frame = base.rowsBetween(Window.unboundedPreceding, 0 if a.inclusive else -1)
-        local_cols.append(_AGG[a.how](tmp[a.name][0]).over(frame).alias(tmp[a.name][1]))
+        local_cols.append(_AGG[a.how](tmp[a.name][0]).over(frame([*keys, "__range"], order, a)).alias(tmp[a.name][1]))
     local = ranged.select("*", *local_cols)
 
     # One row per (key, range): the aggregate of that whole cell.
     cells = ranged.groupBy(*keys, "__range").agg(
         *[_AGG[a.how](tmp[a.name][0]).alias(tmp[a.name][0]) for a in aggregates]
     )
-    by_key = Window.partitionBy(*keys).orderBy("__range")
     carried_cols = []
     for a in aggregates:
-        frame = (
-            by_key.rowsBetween(1, Window.unboundedFollowing)
-            if a.backward
-            else by_key.rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carried_cols.append(_AGG[a.how](tmp[a.name][0]).over(frame).alias(tmp[a.name][2]))
+        carried_cols.append(_AGG[a.how](tmp[a.name][0]).over(frame(keys, ["__range"], a)).alias(tmp[a.name][2]))
     carried = cells.select(*keys, "__range", *carried_cols).filter(
         F.greatest(*[F.col(tmp[a.name][2]).isNotNull() for a in aggregates])
         if len(aggregates) > 1

@@ -83,6 +83,12 @@ def with_lateness(decoded: DataFrame) -> DataFrame:
     return W.with_watermark(windowed(decoded), "event_time", ARRIVAL_ORDER)
 
 
+def arrival_lateness(decoded: DataFrame) -> DataFrame:
+    """``with_lateness`` for reports: only record ids, times and the window are scanned."""
+    times = decoded.select(*RECORD_ID, "arrival", "event_time")
+    return W.with_watermark(W.assign_tumbling(times, "event_time"), "event_time", ARRIVAL_ORDER)
+
+
 def export_rows(decoded: DataFrame) -> DataFrame:
     """What the windowed export emits: distinct non-late rows per window."""
     kept = with_lateness(decoded).filter(~F.col("late"))
@@ -131,7 +137,7 @@ def window_export_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the export drops because their window had closed when they arrived."""
     return (
-        with_lateness(decoded_feed(spark, tables_dir))
+        arrival_lateness(decoded_feed(spark, tables_dir))
         .filter("late")
         .select(*RECORD_ID, "event_time", "window_start", "watermark")
     )
@@ -139,7 +145,7 @@ def late_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_rows_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late records per window and how far past the window end the watermark was."""
-    late = with_lateness(decoded_feed(spark, tables_dir)).filter("late")
+    late = arrival_lateness(decoded_feed(spark, tables_dir)).filter("late")
     delay = F.floor((F.unix_micros("watermark") - F.unix_micros("window_end")) / 1_000_000)
     return late.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("late_records"), F.max(delay).cast("bigint").alias("max_delay_seconds")
@@ -209,7 +215,7 @@ def watermark_by_arrival_minute(spark: SparkSession, tables_dir: str) -> DataFra
             "first_minute",
         )
     )
-    after = Window.orderBy("k", "kind", "m").rowsBetween(1, Window.unboundedFollowing)
+    after = Window.orderBy(F.desc("k"), F.desc("kind"), F.desc("m")).rowsBetween(Window.unboundedPreceding, -1)
     reach = merged.withColumn("reach_minute", F.min("m").over(after)).filter(F.col("kind") == 0)
     closes = reach.select(F.greatest("first_minute", "reach_minute").alias("close_minute")).filter(
         F.col("reach_minute").isNotNull()

@@ -14,6 +14,7 @@ from kervan.functions import scalars as S
 from kervan.operators import changes as C
 from kervan.operators.scan import Running, running
 from kervan.plans import tables
+from kervan.session import new_work_dir
 
 SPEC = C.LISTING_IMAGE
 LISTING_COLUMNS = SPEC.columns
@@ -86,7 +87,10 @@ def replicate_listings_literal(spark: SparkSession, tables_dir: str) -> DataFram
     of those changes, so the same operators give it.
     """
     d = usable_changes(spark, tables_dir).filter(F.col("op").isin("c", "u"))
-    return build_replica(tables.listing_snapshot(spark, tables_dir), d)
+    replica = build_replica(tables.listing_snapshot(spark, tables_dir), d)
+    path = f"{new_work_dir(spark, 'replicate_listings_literal')}/replica"
+    replica.write.parquet(path)
+    return spark.read.schema(replica.schema).parquet(path)
 
 
 def upsert_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,9 +251,10 @@ def _exists_before(anchor: str = "anchor_before") -> F.Column:
 
 
 def _replay_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded changes with, per id in lsn order, the last earlier non-update change
-    and the next change's commit time."""
-    d = _with_snapshot_flag(spark, tables_dir, decoded_changes(spark, tables_dir))
+    """Every change (without its image) with, per id in lsn order, the last earlier
+    non-update change and the next change's commit time."""
+    narrow = decoded_changes(spark, tables_dir).select("lsn", "id", "op", "commit_time")
+    d = _with_snapshot_flag(spark, tables_dir, narrow)
     return running(
         d,
         keys=["id"],
@@ -283,7 +288,8 @@ def listing_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
         order=["lsn"],
         aggregates=[Running("version", "sum", F.col("sets").cast("int"), inclusive=True)],
     )
-    versions = numbered.filter("sets").select(
+    images = decoded_changes(spark, tables_dir).select("lsn", *VALUE_COLUMNS)
+    versions = numbered.filter("sets").join(images, "lsn").select(
         "id",
         F.col("version").cast("int").alias("version"),
         F.col("commit_time").alias("valid_from"),

@@ -34,13 +34,11 @@ def read_change_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_counts_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct listing changes per commit minute and op, counted by a checkpointed
-    streaming aggregation."""
+    """Distinct listing changes per commit minute and op, from a checkpointed stream."""
     tables.listing_changes(spark, tables_dir)
     work = new_work_dir(spark, "change_counts_per_minute")
-    counts = counters.change_counts_stream(topic_stream(spark, _topic_path(tables_dir)))
-    counters.write_updates(counts, work)
-    return counters.latest_counts(spark, work, ["minute", "op"])
+    counters.collect_changes(topic_stream(spark, _topic_path(tables_dir)), work)
+    return counters.change_counts(spark, work)
 
 
 def archive_change_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and accept JSON objects that repeat a field name.
 
     Hour and minute truncation, timestamp text and CSV output all follow the session
     zone; every job states its times in UTC.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,21 +58,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-FEW_SPLITS = 32
-
-
 def spread(df: DataFrame) -> DataFrame:
-    """Give a batch input that arrives in only a handful of splits (fewer than the
-    cores, and at most ``FEW_SPLITS``) one split per core, round robin, so per-record
-    work such as JSON parsing uses every core.
-
-    Inputs with many splits already keep every core busy and pass through untouched:
-    re-shuffling them would cost more than the parallelism gained.
-    """
+    """Give a batch input with fewer splits than cores one split for each core, round robin, so
+    that per-record work such as JSON parsing uses them all.  Other inputs pass through."""
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    n = df.rdd.getNumPartitions()
-    if n < cores and n <= FEW_SPLITS:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -56,6 +56,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "header": "false",
+    "nullValue": "\\N",  # empty text is written as a pair of quotes
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -3,6 +3,8 @@ stores as well as local disks): existence checks, commit markers and renames."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -18,11 +20,24 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file atomically enough for a commit marker (create, then close)."""
+    """Create or replace a small file in one step: it is written under a temporary name and
+    then renamed, so a reader never finds it empty or half written."""
     f, p = _fs(spark, path)
-    out = f.create(p, True)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    temporary = jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_{uuid.uuid4().hex}.tmp")
+    out = f.create(temporary, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(f.getUri(), conf)
+    files.rename(f.makeQualified(temporary), f.makeQualified(p), options)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    f, p = _fs(spark, path)
+    return bool(f.exists(p) and f.getFileStatus(p).isDirectory())
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kervan.sources import fs
+
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -33,14 +35,6 @@ def topic_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def _split(path: str) -> tuple[str, str | None]:
-    path = path.rstrip("/")
-    if path.endswith(".parquet"):
-        folder, _, name = path.rpartition("/")
-        return folder, name
-    return path, None
-
-
 def topic_stream(
     spark: SparkSession,
     path: str | None = None,
@@ -78,12 +72,13 @@ def topic_stream(
         )
     if path is None:
         raise ValueError("give a stored topic path or Kafka bootstrap servers")
-    folder, name = _split(path)
     reader = spark.readStream.schema(RECORD_SCHEMA)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    else:
+    folder = path.rstrip("/")
+    if fs.is_folder(spark, folder):
         reader = reader.option("recursiveFileLookup", "true")
+    else:  # the file source takes folders only
+        folder, _, name = folder.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.parquet(folder)

@@ -1,4 +1,4 @@
-"""Running counters over the change stream with Spark's own stateful operators."""
+"""Running counters over the change stream."""
 
 from __future__ import annotations
 
@@ -9,43 +9,25 @@ from kervan.operators import changes as C
 from kervan.sources import fs
 
 
-def change_counts_stream(changes_stream: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Distinct changes per commit minute and op, as a streaming aggregation.
+def collect_changes(stream: DataFrame, root: str) -> None:
+    """Run to the end of the available input and keep each batch's distinct changes
+    (lsn, minute, op) in a folder of its own, which a replay of the batch overwrites."""
 
-    Each lsn counts once however often it is delivered: ``dropDuplicates`` on
-    (lsn, commit_time) keeps one delivery, with its state bounded by a watermark on
-    the commit time (copies arriving more than ``lateness`` after a newer commit
-    are dropped as late, so choose it above the topic's worst redelivery delay).
-    """
-    usable = C.usable_records(changes_stream).select("lsn", "op", "commit_time")
-    once = usable.withWatermark("commit_time", lateness).dropDuplicates(["lsn", "commit_time"])
-    return once.groupBy(F.date_trunc("minute", "commit_time").alias("minute"), "op").agg(
-        F.count(F.lit(1)).alias("changes")
-    )
-
-
-def write_updates(counts: DataFrame, root: str) -> None:
-    """Run the counter to the end of the available input in update mode; each batch's
-    updated rows go to their own folder (replays overwrite it), so the newest row
-    per key is the current count."""
-
-    def save(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
-
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(save)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    def save(batch: DataFrame, batch_id: int) -> None:
+        usable = C.usable_records(batch).select("lsn", F.date_trunc("minute", "commit_time").alias("minute"), "op")
+        usable.distinct().write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+
+    query = stream.writeStream.foreachBatch(save).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def latest_counts(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """Current value per key: the row of the newest batch that updated it."""
-    if not fs.exists(spark, f"{root}/updates"):
+def change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct changes per commit minute and op so far.
+
+    Copies are removed here, over all batches, so a change counts once however late or
+    often it arrives, and in whatever order.
+    """
+    if not fs.exists(spark, f"{root}/changes"):
         return spark.createDataFrame([], "minute timestamp, op string, changes bigint")
-    upd = spark.read.parquet(f"{root}/updates")
-    newest = upd.groupBy(*keys).agg(F.max(F.struct("batch_id", "changes")).alias("n"))
-    return newest.select(*keys, F.col("n.changes").alias("changes"))
+    changes = spark.read.schema("lsn bigint, minute timestamp, op string").parquet(f"{root}/changes")
+    return changes.select("lsn", "minute", "op").distinct().groupBy("minute", "op").agg(F.count(F.lit(1)).alias("changes"))
