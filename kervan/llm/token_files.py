@@ -13,6 +13,7 @@ for each bit of width), places of the exceptions (u8 each), their high bits (u32
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -117,16 +118,20 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # a text can't make control tokens
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         plain = [self._PLAIN.fullmatch(t) is not None for t in texts]
         words = [self._SPLIT.findall(t) if p else () for t, p in zip(texts, plain)]
-        if len(self.known) > self._MEMO:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
+        if len(self.known) > self._MEMO:  # forget what wasn't used since the last time
+            self.older, self.known = self.known, {}
+        new = set().union(*words).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        new = list(new - again)
         self.known.update(zip(new, self._encode(new)))
         others = iter(self._encode([t for t, p in zip(texts, plain) if not p]))
         ids = [b"".join(map(self.known.__getitem__, w)) if p else next(others) for w, p in zip(words, plain)]
