@@ -23,11 +23,17 @@ from pyspark.sql import functions as F
 from kervan.llm.common import Memo
 
 SPACE = "▁"
-_MEMO = 200_000
+_MEMO = 350_000  # words of all variants; as many again may wait to be forgotten
+_SHORT = 48
 # No piece has a space after another character, so merges never leave such a chunk.
 _CHUNK = re.compile(" *[^ ]+| +")
 
 
+def _skipped(salt: int, rank: int, place: int) -> int:
+    """Hash of one merge, below 2**32; the merge is skipped where it is low."""
+    return ((salt ^ rank * 0x9E3779B1 ^ place * 0x85EBCA77) * 0xC2B2AE3D >> 16) & 0xFFFFFFFF
+
+
 class MergeModel:
     """Pieces and merge order of a model with byte pieces for unknown characters."""
 
@@ -48,11 +54,13 @@ class MergeModel:
 
     def merge(self, chunk: str, dropout: float, key: int) -> list[int]:
         """Ids of ``chunk``; each merge is skipped where its hash under ``key`` is low."""
+        salt = zlib.crc32(chunk.encode(errors="replace"), key)
+        limit = int(dropout * (1 << 32))
+        if len(chunk) <= _SHORT and SPACE not in chunk:
+            return self._ids(self._merge_short(list(chunk.replace(" ", SPACE)), salt, limit))
         parts: list[str | None] = [SPACE if c == " " else c for c in chunk]
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         order, agenda = self.order, []
-        salt = zlib.crc32(chunk.encode(errors="replace"), key)
-        limit = int(dropout * (1 << 32))
         literal = {i for i, c in enumerate(chunk) if c == SPACE} if SPACE in chunk else ()
 
         def offer(i: int) -> None:
@@ -68,7 +76,7 @@ class MergeModel:
             j = after[i]
             if parts[i] is None or j >= len(parts) or parts[i] + parts[j] != merged:
                 continue  # a part was merged otherwise meanwhile
-            if limit and ((salt ^ rank * 0x9E3779B1 ^ i * 0x85EBCA77) * 0xC2B2AE3D >> 16) & 0xFFFFFFFF < limit:
+            if limit and _skipped(salt, rank, i) < limit:
                 continue
             parts[i], parts[j] = merged, None
             after[i] = after[j]
@@ -83,6 +91,30 @@ class MergeModel:
                 out += [known] if known is not None else [self.byte_ids[b] for b in part.encode(errors="replace")]
         return out
 
+    def _merge_short(self, parts: list[str], salt: int, limit: int) -> list[str]:
+        """The same merges in the same order; for few parts a plain list is the fastest agenda."""
+        rank_of, none = self.order.get, len(self.order)
+        places = list(range(len(parts)))
+        agenda = [rank_of(a + b, none) for a, b in zip(parts, parts[1:])]
+        while agenda and (rank := min(agenda)) < none:
+            k = agenda.index(rank)
+            if limit and _skipped(salt, rank, places[k]) < limit:
+                agenda[k] = none
+                continue
+            parts[k] += parts[k + 1]
+            del parts[k + 1], places[k + 1], agenda[k]
+            if k:
+                agenda[k - 1] = rank_of(parts[k - 1] + parts[k], none)
+            if k < len(agenda):
+                agenda[k] = rank_of(parts[k] + parts[k + 1], none)
+        return parts
+
+    def _ids(self, parts: list[str]) -> list[int]:
+        ids = [self.ids.get(p) for p in parts]
+        if None not in ids:
+            return ids
+        return [i for p, known in zip(parts, ids) for i in ([known] if known is not None else [self.byte_ids[b] for b in p.encode(errors="replace")])]
+
     def decode(self, ids: Sequence[int]) -> str:
         return b"".join([self.surfaces[i] for i in ids]).decode(errors="replace")[1:]
 

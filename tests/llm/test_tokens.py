@@ -59,6 +59,15 @@ def test_merging_without_dropout_is_the_librarys_and_with_it_lossless(spark):
     assert [r.ids for r in again] == [r.ids for r in rows] != [r.ids for r in other]
 
 
+def test_both_agendas_merge_alike(monkeypatch):
+    model = M.MergeModel(M.read_model(path("piece_bpe_32k.model")))
+    words = [w for t in TEXTS if t for w in M._CHUNK.findall(t)] + [" internationalization", " theretheretherethere", "aaaaaaaaaaaa"]
+    merged = lambda: [model.merge(w, p, key) for w in words for p in (0.0, 0.2, 0.5) for key in range(5)]
+    short = merged()
+    monkeypatch.setattr(M, "_SHORT", 0)
+    assert merged() == short
+
+
 @pytest.mark.parametrize("high", [1, 2, 300, 50257, 2**32 - 1])
 @pytest.mark.parametrize("n", [0, 1, 127, 128, 129, 3000])
 def test_packed_ids_come_back(n, high):
