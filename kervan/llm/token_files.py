@@ -99,30 +99,47 @@ def unpack(segment: bytes, first_block: int = 0, last_block: int | None = None)
     return values.reshape(-1)[: n - first_block * BLOCK].astype("<u4")
 
 
+def _byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary: the printable ones of
+    Latin-1 for themselves, then those from 256 on for the others."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in shown)}
+
+
 class WordEncoder:
     """Ids of whole texts by a byte-level tokenizer, remembering those of each word.
 
     The tokenizer first splits a text into words and encodes each on its own, so a word's
-    ids never change.  ``_SPLIT`` is the tokenizer's own pattern, written for ``re``; texts with
-    characters outside ``_PLAIN``, which ``re`` may class differently, go to the tokenizer whole.
+    ids never change.  ``_SPLIT`` is the tokenizer's own pattern, written for ``re``, and its words go
+    straight to the tokenizer's merges.  Texts with characters outside ``_PLAIN``, which ``re``
+    may class differently, go to the tokenizer whole.
     """
 
-    _SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+    _LETTERS = "A-Za-zªºÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ"  # all that ``_PLAIN`` has
+    _SPLIT = re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\t\n\r 0-9{_LETTERS}]+|\s+(?!\S)|\s+")
     # ASCII, Latin letters and marks without superscripts and fractions, Greek, Cyrillic, punctuation
     _PLAIN = re.compile("[\t\n\r -~\xa1-\xb1\xb4\xb6-\xb8\xba\xbb\xbf-ɏΑ-ΡΣ-ωЀ-ҁ‐-‧‰-⁞€]*")
     _MEMO = 400_000
+    _CHARACTERS = _byte_characters()
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # a text can't make control tokens
+        self.merges = self.tokenizer.model
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """``words`` hold no zero character; it parts them while all are rewritten at once."""
+        rewritten = "\0".join(words).encode().decode("latin-1").translate(self._CHARACTERS)
+        merge = self.merges.tokenize
+        return [array("I", [t.id for t in merge(w)]).tobytes() for w in rewritten.split(chr(self._CHARACTERS[0]))]
+
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         plain = [self._PLAIN.fullmatch(t) is not None for t in texts]
         words = [self._SPLIT.findall(t) if p else () for t, p in zip(texts, plain)]
@@ -131,8 +148,8 @@ class WordEncoder:
         new = set().union(*words).difference(self.known)
         again = new.intersection(self.older)
         self.known.update((w, self.older[w]) for w in again)
-        new = list(new - again)
-        self.known.update(zip(new, self._encode(new)))
+        if new := list(new - again):
+            self.known.update(zip(new, self._encode_words(new)))
         others = iter(self._encode([t for t, p in zip(texts, plain) if not p]))
         ids = [b"".join(map(self.known.__getitem__, w)) if p else next(others) for w, p in zip(words, plain)]
         return [np.frombuffer(i, "<u4") for i in ids]
