@@ -25,8 +25,12 @@ from kervan.llm.common import Memo
 SPACE = "▁"
 _MEMO = 350_000  # words of all variants; as many again may wait to be forgotten
 _SHORT = 48
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 # No piece has a space after another character, so merges never leave such a chunk.
-_CHUNK = re.compile(" *[^ ]+| +")
+_BY_SPACE = re.compile(" *[^ ]+| +")
+# Nor these, if no piece joins a letter to another sign: words without their punctuation repeat more.
+_BY_LETTERS = re.compile(f" *(?:[{_LETTERS}]+|[^ {_LETTERS}]+)| +")
+_JOINED = re.compile(f"[{_LETTERS}][^ {_LETTERS}]|[^ {_LETTERS}][{_LETTERS}]")
 
 
 def _skipped(salt: int, rank: int, place: int) -> int:
@@ -49,6 +53,8 @@ class MergeModel:
         self.surfaces = [p.replace(SPACE, " ").encode() if p in self.ids else b"" for p in names]
         for value, i in self.byte_ids.items():
             self.surfaces[i] = bytes([value])
+        joined = any(_JOINED.search(p.replace(SPACE, " ")) for p in self.ids)
+        self.chunks = (_BY_SPACE if joined else _BY_LETTERS).findall
         if len(self.byte_ids) < 256:
             raise ValueError("the model has no byte pieces, so unknown characters would be lost")
 
@@ -150,11 +156,11 @@ def encode(spark: SparkSession, model: bytes, text: Column | str, key: Column |
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array, ways: pa.Array) -> pa.Array:
-        memos = _memos(shared.value, dropout, seed, variants)
+        memos, chunks = _memos(shared.value, dropout, seed, variants), _model(shared.value).chunks
         packed = []
         for text, way in zip(texts, ways):
             value = text.as_py()
-            packed.append(b"".join(map(memos[way.as_py()].__getitem__, _CHUNK.findall(" " + value))) if value else b"")
+            packed.append(b"".join(map(memos[way.as_py()].__getitem__, chunks(" " + value))) if value else b"")
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
         values = pa.array(np.frombuffer(b"".join(packed), "<i4"))
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=texts.is_null())

@@ -12,7 +12,7 @@ from kervan.llm import merge_dropout as M
 from kervan.llm import token_files as T
 from kervan.llm.wordpiece import PieceCounter, count_pieces, model_pieces
 
-TEXTS = ["The quick brown fox, don't!", "", None, "  two  spaces \n\tand lines\n", "x" * 5000, "日本語 ½ ² テスト", "▁ ▁x", "<s> <|endoftext|> é́", " ", "a\x1cb\x85c", "naïve Ωmega Привет 123"]
+TEXTS = ["The quick brown fox, don't!", "", None, "  two  spaces \n\tand lines\n", "x" * 5000, "日本語 ½ ² テスト", "▁ ▁x", "<s> <|endoftext|> é́", " ", "a\x1cb\x85c", "naïve Ωmega Привет 123", "x1.y,\nZ  (a)b²c ß!?  9é"]
 
 
 def path(name):
@@ -61,7 +61,7 @@ def test_merging_without_dropout_is_the_librarys_and_with_it_lossless(spark):
 
 def test_both_agendas_merge_alike(monkeypatch):
     model = M.MergeModel(M.read_model(path("piece_bpe_32k.model")))
-    words = [w for t in TEXTS if t for w in M._CHUNK.findall(t)] + [" internationalization", " theretheretherethere", "aaaaaaaaaaaa"]
+    words = [w for t in TEXTS if t for w in model.chunks(t)] + [" internationalization", " theretheretherethere", "aaaaaaaaaaaa"]
     merged = lambda: [model.merge(w, p, key) for w in words for p in (0.0, 0.2, 0.5) for key in range(5)]
     short = merged()
     monkeypatch.setattr(M, "_SHORT", 0)
