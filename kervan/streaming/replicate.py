@@ -18,13 +18,14 @@ order, and redelivered records change nothing.
 
 ``publish_replica`` brings the replica table up to date: the first time from the
 starting replica and the whole log, later by merging only newly committed batches
-into a hash-bucketed per-key state and rewriting the buckets they touch.  The log
+into a hash-bucketed per-key state and writing new versions of the buckets they touch.  The log
 grows by one small folder per batch; ``compact_log`` merges it into one summary per
 key, which full reads start from.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kervan.operators import changes as C
-from kervan.session import cut_lineage, spread
+from kervan.session import spread
 from kervan.sources import fs
 
 
@@ -165,20 +166,6 @@ def compact_log(spark: SparkSession, paths: ReplicaPaths, spec: C.ImageSpec = C.
     fs.write_marker(spark, f"{paths.commits}/compacted-{upto}", str(upto))
 
 
-def current_replica(
-    spark: SparkSession, base: DataFrame, paths: ReplicaPaths, spec: C.ImageSpec = C.LISTING_IMAGE
-) -> DataFrame:
-    """The starting replica ``base`` with every committed batch applied (one join)."""
-    log = committed_log(spark, paths, spec)
-    base = base.select(*spec.columns)
-    if log is None:
-        return base
-    net = C.net_from_partial(C.merge_partials(log, spec), spec)
-    return C.apply_net_changes(base, net, spec)
-
-
-
-
 def _bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
@@ -237,22 +224,40 @@ def _log_schema(spec: C.ImageSpec) -> T.StructType:
     )
 
 
-def _published(spark: SparkSession, paths: ReplicaPaths) -> tuple[int | None, int | None]:
-    """(newest published batch, bucket count of the published tables)."""
+@dataclass(frozen=True)
+class Published:
+    """What a publish marker holds: the newest batch in the tables, and for each bucket the
+    version (a batch id) whose folder has its rows."""
+
+    upto: int
+    versions: list[int]
+
+
+def _published(spark: SparkSession, paths: ReplicaPaths) -> Published | None:
     done = [int(n.split("-")[1]) for n in fs.list_names(spark, paths.commits) if n.startswith("published-")]
     if not done:
-        return None, None
+        return None
     upto = max(done)
-    return upto, int(fs.read_marker(spark, f"{paths.commits}/published-{upto}") or 0) or None
+    return Published(upto, json.loads(fs.read_marker(spark, f"{paths.commits}/published-{upto}")))
+
+
+def _write_buckets(df: DataFrame, path: str, version: int, buckets: int) -> None:
+    """Write one file per bucket folder below a new version: rows are clustered by bucket first,
+    so no task writes a small file into every folder."""
+    df.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/version={version}")
 
 
-def _write_buckets(df: DataFrame, path: str, buckets: int, dynamic: bool) -> None:
-    """Write one file per bucket folder: rows are clustered by bucket first, so no
-    task writes a small file into every folder."""
-    writer = df.repartition(buckets, "bucket").write.mode("overwrite").partitionBy("bucket")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def _read_buckets(spark: SparkSession, path: str, schema: T.StructType, versions: dict[int, int]) -> DataFrame:
+    """Rows of the given buckets, each from its version; a bucket without rows has no folder."""
+    folders = [
+        f"{path}/version={version}/{name}"
+        for version in sorted(set(versions.values()))
+        for name in fs.list_names(spark, f"{path}/version={version}")
+        if name.startswith("bucket=") and versions.get(int(name.split("=")[1])) == version
+    ]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
 def publish_replica(
@@ -261,58 +266,73 @@ def publish_replica(
     paths: ReplicaPaths,
     spec: C.ImageSpec = C.LISTING_IMAGE,
     buckets: int | None = None,
+    stop_at: str | None = None,
 ) -> DataFrame:
     """Bring the replica table up to the newest committed batch and return it.
 
     The replica and a per-key state table (base row + merged change summary) are
     stored hash-bucketed by key.  The first publish builds both from the base and
     the whole log; later ones merge only the batches committed since the previous
-    publish and rewrite only the buckets those batches touch (dynamic partition
-    overwrite), so the cost follows the changes, not the table.  Merging is max by
-    lsn, so repeating a publish after a crash is harmless.  The bucket count is fixed
-    by the first publish (default: the session's shuffle width) and reused after.
+    publish and write only the buckets those batches touch, so the cost follows the
+    changes, not the table.  They go to folders of a new version, and the marker,
+    written last, points each bucket to its version: a publish that stops earlier
+    changes nothing that readers or the next publish see.  Folders of versions that no
+    bucket points to any more stay until the store's own retention removes them.  The
+    bucket count is fixed by the first publish (default: the session's shuffle width).
+
+    ``stop_at`` = 'state' | 'replica' stops on purpose after writing that table.
     """
+    _, replica_schema = _schemas(spec)
     batches = _committed(spark, paths)
     if not batches:
         return base.select(*spec.columns)
-    upto = batches[-1]
-    previous, stored_buckets = _published(spark, paths)
-    buckets = stored_buckets or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    state_path, replica_path = f"{paths.root}/state", paths.replica
-    state_schema, replica_schema = _schemas(spec)
-    if previous is None:
-        log = committed_log(spark, paths, spec)
-        state = _state_rows(base.select(*spec.columns), C.merge_partials(log, spec), spec, buckets)
-        _write_buckets(state, state_path, buckets, dynamic=False)
-        written = spark.read.schema(state_schema).parquet(state_path)
-        _write_buckets(_derive(written, spec), replica_path, buckets, dynamic=False)
-    elif upto > previous:
-        _merge_fresh(spark, paths, spec, [b for b in batches if b > previous], buckets, state_path, replica_path)
-    fs.write_marker(spark, f"{paths.commits}/published-{upto}", str(buckets))
-    return spark.read.schema(replica_schema).parquet(replica_path).select(*spec.columns)
-
-
-def _merge_fresh(
+    last = _published(spark, paths)
+    if last is None or batches[-1] > last.upto:
+        last = _publish(spark, base, paths, spec, batches, last, buckets, stop_at)
+    return _read_buckets(spark, paths.replica, replica_schema, dict(enumerate(last.versions))).select(*spec.columns)
+
+
+def _publish(
     spark: SparkSession,
+    base: DataFrame,
     paths: ReplicaPaths,
     spec: C.ImageSpec,
-    fresh: list[int],
-    buckets: int,
-    state_path: str,
-    replica_path: str,
-) -> None:
-    """Merge newly committed batches into the state and rewrite the touched buckets."""
+    batches: list[int],
+    last: Published | None,
+    buckets: int | None,
+    stop_at: str | None,
+) -> Published:
+    upto, state_path = batches[-1], f"{paths.root}/state"
     state_schema, _ = _schemas(spec)
-    log = spark.read.schema(_log_schema(spec)).parquet(*[f"{paths.log}/batch={b}" for b in fresh])
-    delta = C.merge_partials(log, spec)
-    delta = delta.withColumn("bucket", _bucket(spec.key, buckets))
-    # At most ``buckets`` values: the folders this publish rewrites.
-    touched = [r[0] for r in delta.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    old = spark.read.schema(state_schema).parquet(state_path).filter(F.col("bucket").isin(touched))
+    if last is None:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        touched = list(range(buckets))
+        versions = [upto] * buckets
+        state = _state_rows(base.select(*spec.columns), C.merge_partials(committed_log(spark, paths, spec), spec), spec, buckets)
+    else:
+        buckets = len(last.versions)
+        fresh = [f"{paths.log}/batch={b}" for b in batches if b > last.upto]
+        delta = C.merge_partials(spark.read.schema(_log_schema(spec)).parquet(*fresh), spec).withColumn("bucket", _bucket(spec.key, buckets))
+        # At most ``buckets`` values: the folders this publish writes.
+        touched = [r[0] for r in delta.select("bucket").distinct().collect()]
+        versions = [upto if b in set(touched) else v for b, v in enumerate(last.versions)]
+        state = _merge_state(_read_buckets(spark, state_path, state_schema, {b: last.versions[b] for b in touched}), delta, spec)
+    if touched:
+        _write_buckets(state, state_path, upto, len(touched))
+        if stop_at == "state":
+            raise InjectedStop(f"stopped after writing the state of batch {upto}")
+        written = _read_buckets(spark, state_path, state_schema, dict.fromkeys(touched, upto))
+        _write_buckets(_derive(written, spec), paths.replica, upto, len(touched))
+        if stop_at == "replica":
+            raise InjectedStop(f"stopped after writing the replica of batch {upto}, before its marker")
+    fs.write_marker(spark, f"{paths.commits}/published-{upto}", json.dumps(versions))
+    return Published(upto, versions)
+
+
+def _merge_state(old: DataFrame, delta: DataFrame, spec: C.ImageSpec) -> DataFrame:
+    """State rows after merging newer change summaries into them."""
     k = spec.key
-    merged = old.alias("o").join(delta.alias("d"), [k, "bucket"], "full_outer").select(
+    return old.alias("o").join(delta.alias("d"), [k, "bucket"], "full_outer").select(
         k,
         "bucket",
         F.coalesce(F.col("o.in_base"), F.lit(False)).alias("in_base"),
@@ -320,10 +340,6 @@ def _merge_fresh(
         F.greatest(F.col("o.last"), F.col("d.last")).alias("last"),
         F.greatest(F.col("o.anchor"), F.col("d.anchor")).alias("anchor"),
     )
-    # Materialise before overwriting the folders it was read from.
-    merged = cut_lineage(merged)
-    _write_buckets(merged, state_path, len(touched), dynamic=True)
-    _write_buckets(_derive(merged, spec), replica_path, len(touched), dynamic=True)
 
 
 def quarantined(spark: SparkSession, paths: ReplicaPaths) -> DataFrame:

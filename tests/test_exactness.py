@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from helpers import bag, envelope, listing, records
 from kervan.functions import json as J
+from kervan.operators import changes
 from kervan.operators.scan import Running, running
 from kervan.plans import pricing, replication, replication_streams, sql_targets, topic_streams
 from kervan.session import use_utc
 from kervan.sources import fs
 from kervan.sources.files import read_csv, write_csv
 from kervan.sources.offers import parse_offer_lines
-from kervan.streaming import counters
+from kervan.streaming import counters, replicate
 
 TABLES = ["listing_changes", "listing_snapshot", "price_feed"]
 
@@ -102,3 +103,24 @@ def test_later_rows_are_scanned_in_reverse(spark):
 
 def test_literal_replica_is_a_written_table(spark, sf0001):
     assert "FileScan parquet" in replication.replicate_listings_literal(spark, sf0001)._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("stop_at", ["state", "replica"])
+def test_a_stopped_publish_loses_nothing(spark, scratch, stop_at):
+    """Stopped between its writes, a publish leaves the old table whole and can be repeated."""
+    use_utc(spark)
+    paths = replicate.ReplicaPaths(scratch)
+    base = spark.createDataFrame([(i, "t", None, i, "s", None) for i in range(1, 9)], "id bigint, title string, description string, price int, seller string, created_at timestamp_ntz")
+    batches = [[envelope("u", listing(1, price=50), lsn=1), "{broken"], [envelope("d", None, before=listing(2), lsn=2), envelope("u", listing(3, price=70), lsn=3)]]
+    prices = lambda: {r.id: r.price for r in replicate.publish_replica(spark, base, paths, buckets=3).collect()}
+    expected = {i: i for i in range(1, 9)} | {1: 50}
+    for n, batch in enumerate(batches):
+        replicate.apply_batch(records(spark, batch), n, paths, changes.LISTINGS_TOPIC, changes.LISTING_IMAGE)
+        with pytest.raises(replicate.InjectedStop):
+            replicate.publish_replica(spark, base, paths, buckets=3, stop_at=stop_at)
+        if n:
+            del expected[2]
+            expected[3] = 70
+        assert prices() == expected == prices()
+    replicate.apply_batch(records(spark, batches[0]), 0, paths, changes.LISTINGS_TOPIC, changes.LISTING_IMAGE)
+    assert [r.reason for r in replicate.quarantined(spark, paths).collect()] == ["invalid_json"]
