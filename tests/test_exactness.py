@@ -91,6 +91,8 @@ def test_sql_replica_keeps_long_text(spark, scratch):
     sql_targets.merge_batch(records(spark, [envelope("u", listing(2, description=new))]), 0, target)
     rows = {r.ID: r for r in jdbc.read(spark, target, sql_targets.REPLICA_TABLE).collect()}
     assert (rows[1].TITLE, rows[2].DESCRIPTION) == (old, new)
+    ranges = jdbc.read(spark, target, sql_targets.REPLICA_TABLE, key="id", connections=2)
+    assert ranges.rdd.getNumPartitions() == 2 and bag(ranges.collect()) == bag(rows.values())
 
 
 def test_later_rows_are_scanned_in_reverse(spark):
@@ -124,3 +126,17 @@ def test_a_stopped_publish_loses_nothing(spark, scratch, stop_at):
         assert prices() == expected == prices()
     replicate.apply_batch(records(spark, batches[0]), 0, paths, changes.LISTINGS_TOPIC, changes.LISTING_IMAGE)
     assert [r.reason for r in replicate.quarantined(spark, paths).collect()] == ["invalid_json"]
+
+
+def test_upserts_in_both_spellings():
+    """MySQL has no MERGE; its statement sets the log positions after all that compares with them."""
+    from kervan.sources.jdbc import DERBY, MYSQL
+
+    both = [MYSQL.upsert("kept", "new", "id", {"id": "s.id", "n": "s.n"}, {"n": "s.n + t.n"}), DERBY.upsert("kept", "new", "id", {"id": "s.id", "n": "s.n"}, {"n": "s.n + t.n"})]
+    assert both == [
+        "INSERT INTO kept (id, n) SELECT s.id, s.n FROM new s ON DUPLICATE KEY UPDATE n = s.n + kept.n",
+        "MERGE INTO kept t USING new s ON t.id = s.id WHEN MATCHED THEN UPDATE SET n = s.n + t.n WHEN NOT MATCHED THEN INSERT (id, n) VALUES (s.id, s.n)",
+    ]
+    merge = sql_targets.merge_statement(MYSQL, "new")
+    assert "MERGE" not in merge and "CAST" not in merge and " t." not in merge
+    assert merge.index("title = ") < merge.index("anchor_op = ") < merge.index("anchor_lsn = ") < merge.index(" last_lsn = ")
