@@ -2,10 +2,11 @@
 
 Three patterns find the usual shapes: a value assigned to a credential name, a cloud
 access key, a long hexadecimal run.  Secrets of any other shape are found by novelty.
-A candidate is a long token with a word such as "key" or "auth" shortly before it.  It is
-appended to the text around it and compressed with a dictionary of common identifiers.
-The bytes that it adds, per character, tell a random string (nearly all of them are new)
-from an identifier, a path or a word, which the dictionary and the text already hold.
+A candidate is a long token with a word such as "key" or "auth" shortly before it, in
+``NAME=value`` also in the name.  It is appended to the text around it and compressed with
+a dictionary of common identifiers.
+The bytes that it adds tell a random string from an identifier, a path or a word, which
+the dictionary and the text already hold.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_.-]{14,}=*")  # "=" only ends a token: what stands before it in NAME=value is a name
+_LEAST = 16  # characters of a candidate
 _SENSITIVE = re.compile(
     r"key|secret|token|passw|passphrase|pwd|auth|bearer|credential|private|signature|cookie|session", re.ASCII | re.IGNORECASE
 )
@@ -81,12 +83,16 @@ def spans_of(text: str | None, novelty: float = NOVELTY) -> list[Span]:
     found += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
     known = sorted(found)
     at, reach = 0, 0  # the known spans that start before a candidate's end, and how far they reach
+    name, value = 0, 0  # where the names joined to a candidate by "=" start, and where its value would
     for m in _TOKEN.finditer(text):
         start, end = m.span()
+        name, value = name if start == value else start, end
+        if end - start < _LEAST:
+            continue
         while at < len(known) and known[at][0] < end:
             reach = max(reach, known[at][1])
             at += 1
-        if reach > start or not _SENSITIVE.search(text, max(0, start - CONTEXT), start):
+        if reach > start or not _SENSITIVE.search(text, min(name, max(0, start - CONTEXT)), start):
             continue
         if marginal_bytes(text[max(0, start - WINDOW) : start], m[0], text[end : end + WINDOW]) >= novelty:
             found.append((start, end, "novel"))

@@ -37,6 +37,16 @@ def test_only_incompressible_strings_in_sensitive_context_are_novel():
     assert spans_of(PROSE + "The first part is called " + RANDOM_KEY + " for now. " + PROSE) == []
 
 
+def test_a_name_joined_to_its_value_is_context():
+    long_name = "PRIVATE_" + "PART_OF_THE_SERVICE_" * 3 + "X"
+    for name in ("PRIVATE_KEY", "auth", "AWS_SECRET_ACCESS_KEY", "--set=auth.value", long_name):
+        text = f"{PROSE}\n{name}={RANDOM_KEY}\n{PROSE}"
+        start = text.index(RANDOM_KEY)
+        assert spans_of(text) == [(start, start + 40, "novel")], name
+    assert spans_of(f"{PROSE}\nPART_NUMBER={RANDOM_KEY}\n{PROSE}") == []
+    assert spans_of(f"{PROSE}\nAUTH_CLASS=default_configuration_manager\n{PROSE}") == []
+
+
 def test_masked_text_keeps_everything_else(spark):
     df = table(spark, ["a password=12345678 b", None, "", "token = \"" + "ab12" * 10 + "\" end"])
     rows = df.select("doc_id", mask_secrets("text").alias("t"), find_secrets("text").alias("s")).orderBy("doc_id").collect()
