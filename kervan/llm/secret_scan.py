@@ -5,13 +5,17 @@ access key, a long hexadecimal run.  Secrets of any other shape are found by nov
 A candidate is a long token with a word such as "key" or "auth" shortly before it, in
 ``NAME=value`` also in the name.  It is appended to the text around it and compressed with
 a dictionary of common identifiers.
-The bytes that it adds tell a random string from an identifier, a path or a word, which
-the dictionary and the text already hold.
+The bytes that it adds are compared with those that a random string of its length and
+alphabet would add.  Identifiers, paths and words add less, since the dictionary and the
+text already hold their parts.  A secret found is context for what directly follows it, such
+as its next line, and a private key between its BEGIN and END lines is taken whole.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from functools import lru_cache
 
 import pyarrow as pa
@@ -28,6 +32,19 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.-]{14,}=*")  # "=" only ends a token: what stands before it in NAME=value is a name
 _LEAST = 16  # characters of a candidate
+_KEY_BEGINS = re.compile(r"-{4,5}\x20?BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?\x20?-{4,5}")
+_KEY_ENDS = re.compile(r"-{4,5}\x20?END ")
+_SIGNS = re.compile(r"[^A-Za-z0-9]+")
+_WORD = re.compile(r"\w")
+# Of the first that holds a candidate's letters and digits, random strings are made to compare it with.
+_ALPHABETS = [
+    "0123456789abcdef",
+    "0123456789ABCDEF",
+    string.ascii_uppercase + "234567",
+    string.ascii_lowercase + string.digits,
+    string.ascii_uppercase + string.digits,
+    string.ascii_letters + string.digits,
+]
 _SENSITIVE = re.compile(
     r"key|secret|token|passw|passphrase|pwd|auth|bearer|credential|private|signature|cookie|session", re.ASCII | re.IGNORECASE
 )
@@ -54,9 +71,16 @@ template test text thread time timeout timestamp title token total trace transac
 upload url user username util uuid valid value variable vector version view void volume width window worker write
 """.strip()
 
+# Common words cost little after this text, so that they stand out also where there is no other text or only keys.
+PROSE = """
+When they came back to the house it was already dark, and nobody had thought of the lamp. She put her bag on the
+table, looked for matches and asked what the others would like to eat. There was bread, some cheese and half a cake
+from Sunday. He said that he wasn't hungry, but he would gladly make tea for everyone while the soup got warm again.
+""".strip()
+
 WINDOW = 500  # characters of text on either side that prime the compressor
 CONTEXT = 40  # characters before a candidate that are searched for a sensitive word
-NOVELTY = 0.86  # least compressed bytes per character; random strings add about 1, identifiers 0.6
+NOVELTY = 0.75  # least share of the bytes that a random string adds; random ones have about 1, identifiers 0.5
 
 Span = tuple[int, int, str]
 
@@ -67,11 +91,46 @@ def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=19, dict_data=words, write_content_size=False)
 
 
-def marginal_bytes(before: str, candidate: str, after: str) -> float:
-    """Compressed bytes per character that ``candidate`` adds to the text around it."""
-    around = (before + "\n" + after + "\n").encode(errors="replace")
-    z = _compressor()
-    return (len(z.compress(around + candidate.encode())) - len(z.compress(around))) / len(candidate)
+def _added_bytes(around: str, candidate: str) -> int:
+    """Compressed bytes that ``candidate`` adds to the text around it."""
+    z, text = _compressor(), around.encode(errors="replace")
+    return len(z.compress(text + candidate.encode())) - len(z.compress(text))
+
+
+def _random_string(alphabet: str, length: int) -> str:
+    return "".join(random.Random(length).choices(alphabet, k=length))
+
+
+@lru_cache(maxsize=4096)
+def _random_bytes(alphabet: str, length: int) -> int:
+    """Bytes that a random string adds to ``PROSE``."""
+    return _added_bytes(PROSE, _random_string(alphabet, length))
+
+
+def is_novel(before: str, candidate: str, after: str, novelty: float = NOVELTY) -> bool:
+    """Whether ``candidate`` adds at least ``novelty`` of the bytes that a random string of its
+    length and alphabet would add, both to common prose, in small letters, and to the text around it."""
+    candidate = candidate.rstrip("=")
+    if not candidate:
+        return False
+    used = set(_SIGNS.sub("", candidate))
+    alphabet = next(a for a in _ALPHABETS if used.issubset(a))
+    folded = "".join(sorted(set(alphabet.lower())))
+    if _added_bytes(PROSE, candidate.lower()) < novelty * _random_bytes(folded, len(candidate)):
+        return False
+    around = before + "\n" + after + "\n"
+    return _added_bytes(around, candidate) >= novelty * _added_bytes(around, _random_string(alphabet, len(candidate)))
+
+
+def _private_keys(text: str, novelty: float) -> list[Span]:
+    """What stands between the BEGIN and END lines of private keys, unless it is only a placeholder."""
+    found = []
+    for m in _KEY_BEGINS.finditer(text):
+        end = text.find("----", m.end())
+        body = text[m.end() : max(end, m.end())]
+        if _KEY_ENDS.match(text, end if end >= 0 else len(text)) and is_novel("", "".join(_TOKEN.findall(body)), "", novelty):
+            found.append((m.end() + len(body) - len(body.lstrip()), m.end() + len(body.rstrip()), "novel"))
+    return found
 
 
 def spans_of(text: str | None, novelty: float = NOVELTY) -> list[Span]:
@@ -81,6 +140,7 @@ def spans_of(text: str | None, novelty: float = NOVELTY) -> list[Span]:
     found: list[Span] = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text)]
     found += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
+    found += _private_keys(text, novelty)
     known = sorted(found)
     at, reach = 0, 0  # the known spans that start before a candidate's end, and how far they reach
     name, value = 0, 0  # where the names joined to a candidate by "=" start, and where its value would
@@ -92,10 +152,14 @@ def spans_of(text: str | None, novelty: float = NOVELTY) -> list[Span]:
         while at < len(known) and known[at][0] < end:
             reach = max(reach, known[at][1])
             at += 1
-        if reach > start or not _SENSITIVE.search(text, min(name, max(0, start - CONTEXT)), start):
+        if reach > start:
+            continue
+        follows = 0 < reach >= start - CONTEXT and not _WORD.search(text, reach, start)
+        if not follows and not _SENSITIVE.search(text, min(name, max(0, start - CONTEXT)), start):
             continue
-        if marginal_bytes(text[max(0, start - WINDOW) : start], m[0], text[end : end + WINDOW]) >= novelty:
+        if is_novel(text[max(0, start - WINDOW) : start], m[0], text[end : end + WINDOW], novelty):
             found.append((start, end, "novel"))
+            reach = end
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -118,8 +182,8 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind"
 def find_secrets(text: Column | str, novelty: float = NOVELTY) -> Column:
     """Secrets in ``text`` as array<struct<start, end, kind>>: code points from 0, end exclusive.
 
-    Null and empty text give an empty array.  Known shapes are always reported; a novel
-    string only where no known one overlaps it.
+    Null and empty text give an empty array.  Known shapes and private keys are always
+    reported; another novel string only where none of them overlaps it.
     """
 
     @F.arrow_udf("array<struct<start:int,end:int,kind:string>>")

@@ -47,6 +47,29 @@ def test_a_name_joined_to_its_value_is_context():
     assert spans_of(f"{PROSE}\nAUTH_CLASS=default_configuration_manager\n{PROSE}") == []
 
 
+def test_long_secrets_of_every_alphabet_are_novel():
+    rng = random.Random(7)
+    for alphabet in (string.ascii_letters + string.digits + "+/", "0123456789ABCDEF", string.ascii_uppercase + "234567"):
+        for length in (64, 300, 1000, 4000):
+            value = "".join(rng.choices(alphabet, k=length))
+            for around in (PROSE, "", "".join(rng.choices(alphabet, k=600)) + " "):
+                text = f"{around}the auth value is {value} {around}"
+                start = text.index(value)
+                assert (start, start + length, "novel") in spans_of(text), (alphabet, length, around[:9])
+
+
+def test_private_keys_are_found_whole():
+    body = "".join(random.Random(8).choices(string.ascii_letters + string.digits + "+/", k=25 * 64))  # made up: no key
+    lines = [body[i : i + 64] for i in range(0, len(body), 64)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----\n", "\n-----END RSA PRIVATE KEY-----\n"
+    for head in ("", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"):
+        text = PROSE + begin + head + "\n".join([*lines, "Zm9v"]) + end + PROSE
+        assert spans_of(text) == [(len(PROSE + begin), text.index(end), "novel")]
+    cut = spans_of(PROSE + begin + "\n".join(lines))
+    assert len(cut) == 25 and {b - a for a, b, _ in cut} == {64}
+    assert spans_of(PROSE + begin + "your key goes here" + end + PROSE) == []
+
+
 def test_masked_text_keeps_everything_else(spark):
     df = table(spark, ["a password=12345678 b", None, "", "token = \"" + "ab12" * 10 + "\" end"])
     rows = df.select("doc_id", mask_secrets("text").alias("t"), find_secrets("text").alias("s")).orderBy("doc_id").collect()
