@@ -33,15 +33,15 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in the shares that the target weights ask for; one row for each epoch that has it."""
+    """Documents in the shares that the target weights ask for; one row for each ``epoch`` that has it."""
     mixed = queries.mixed(docs)
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("epoch"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Piece ids of every document, segmented with merge dropout."""
+    """Piece ids of every document, segmented with merge dropout anew in each epoch."""
     model = merge_dropout.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return docs.select("doc_id", "lang", "source", merge_dropout.encode(spark, model, "text", "doc_id", queries.DROPOUT).alias("ids"))
+    return docs.select("doc_id", "lang", "source", merge_dropout.encode(spark, model, "text", F.struct("doc_id", "epoch"), queries.DROPOUT).alias("ids"))
 
 
 STAGES = [

@@ -2,17 +2,17 @@
 
 Merging starts from single characters.  An agenda holds the possible merges, best first.
 With dropout each merge taken from it is skipped with a given probability, so a text gets
-other, less common segmentations, which makes a model robust.  A keyed hash of the word, the
-merge and its place decides, not a random number: one seed gives the same result on any
-cluster and after any failure.  Every segmentation decodes to the same text.
+other, less common segmentations, which makes a model robust.  Each occurrence of a word is
+segmented anew.  The random bits that decide come from the seed, the document's key and the
+word's place: the result is the same on any cluster and after any failure.  Every
+segmentation decodes to the same text.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
-import zlib
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from kervan.llm.common import Memo
 
 SPACE = "▁"
-_MEMO = 350_000  # words of all variants; as many again may wait to be forgotten
+_MEMO = 350_000  # words with the merges they skip; as many again may wait to be forgotten
 _SHORT = 48
+_BITS = 32  # merges of a word that are decided at once; longer words get their own
+_AT_ONCE = 2_000  # words
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 # No piece has a space after another character, so merges never leave such a chunk.
 _BY_SPACE = re.compile(" *[^ ]+| +")
@@ -33,11 +35,6 @@ _BY_LETTERS = re.compile(f" *(?:[{_LETTERS}]+|[^ {_LETTERS}]+)| +")
 _JOINED = re.compile(f"[{_LETTERS}][^ {_LETTERS}]|[^ {_LETTERS}][{_LETTERS}]")
 
 
-def _skipped(salt: int, rank: int, place: int) -> int:
-    """Hash of one merge, below 2**32; the merge is skipped where it is low."""
-    return ((salt ^ rank * 0x9E3779B1 ^ place * 0x85EBCA77) * 0xC2B2AE3D >> 16) & 0xFFFFFFFF
-
-
 class MergeModel:
     """Pieces and merge order of a model with byte pieces for unknown characters."""
 
@@ -58,31 +55,29 @@ class MergeModel:
         if len(self.byte_ids) < 256:
             raise ValueError("the model has no byte pieces, so unknown characters would be lost")
 
-    def merge(self, chunk: str, dropout: float, key: int) -> list[int]:
-        """Ids of ``chunk``; each merge is skipped where its hash under ``key`` is low."""
-        salt = zlib.crc32(chunk.encode(errors="replace"), key)
-        limit = int(dropout * (1 << 32))
+    def merge(self, chunk: str, skipped: Collection[int] = ()) -> list[int]:
+        """Ids of ``chunk``; of the merges taken from the agenda, those numbered in ``skipped`` are left out."""
         if len(chunk) <= _SHORT and SPACE not in chunk:
-            return self._ids(self._merge_short(list(chunk.replace(" ", SPACE)), salt, limit))
+            return self._ids(self._merge_short(list(chunk.replace(" ", SPACE)), skipped))
         parts: list[str | None] = [SPACE if c == " " else c for c in chunk]
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        order, agenda = self.order, []
+        order, agenda, taken = self.order, [], -1
         literal = {i for i, c in enumerate(chunk) if c == SPACE} if SPACE in chunk else ()
 
         def offer(i: int) -> None:
             if i >= 0 and after[i] < len(parts) and i not in literal and after[i] not in literal:
                 merged = parts[i] + parts[after[i]]
                 if merged in order:
-                    heapq.heappush(agenda, (order[merged], i, merged))
+                    heapq.heappush(agenda, (order[merged], i, after[i], after[after[i]], merged))
 
         for i in range(len(parts) - 1):
             offer(i)
         while agenda:
-            rank, i, merged = heapq.heappop(agenda)
-            j = after[i]
-            if parts[i] is None or j >= len(parts) or parts[i] + parts[j] != merged:
+            _, i, j, end, merged = heapq.heappop(agenda)
+            if parts[i] is None or after[i] != j or after[j] != end:
                 continue  # a part was merged otherwise meanwhile
-            if limit and _skipped(salt, rank, i) < limit:
+            taken += 1
+            if taken in skipped:
                 continue
             parts[i], parts[j] = merged, None
             after[i] = after[j]
@@ -97,18 +92,19 @@ class MergeModel:
                 out += [known] if known is not None else [self.byte_ids[b] for b in part.encode(errors="replace")]
         return out
 
-    def _merge_short(self, parts: list[str], salt: int, limit: int) -> list[str]:
+    def _merge_short(self, parts: list[str], skipped: Collection[int]) -> list[str]:
         """The same merges in the same order; for few parts a plain list is the fastest agenda."""
         rank_of, none = self.order.get, len(self.order)
-        places = list(range(len(parts)))
+        taken = -1
         agenda = [rank_of(a + b, none) for a, b in zip(parts, parts[1:])]
         while agenda and (rank := min(agenda)) < none:
             k = agenda.index(rank)
-            if limit and _skipped(salt, rank, places[k]) < limit:
+            taken += 1
+            if taken in skipped:
                 agenda[k] = none
                 continue
             parts[k] += parts[k + 1]
-            del parts[k + 1], places[k + 1], agenda[k]
+            del parts[k + 1], agenda[k]
             if k:
                 agenda[k - 1] = rank_of(parts[k - 1] + parts[k], none)
             if k < len(agenda):
@@ -130,14 +126,62 @@ def _model(model: bytes) -> MergeModel:
     return MergeModel(model)
 
 
-@lru_cache(maxsize=1)
-def _memos(model: bytes, dropout: float, seed: int, variants: int) -> list[Memo]:
-    """Ids, packed as 32-bit numbers, by chunk, for each variant and all tasks of a worker process."""
+class Segmenter:
+    """Encodes texts with dropout, remembering the ids of a word by the merges that it skips."""
+
+    def __init__(self, model: bytes, dropout: float):
+        self.model, self.limit = _model(model), int(dropout * (1 << 32))
+        self.known = Memo(self._remembered, _MEMO)
+
+    def _packed(self, chunk: str, skipped: Collection[int] = ()) -> bytes:
+        """Ids as 32-bit numbers."""
+        return np.array(self.model.merge(chunk, skipped), "<i4").tobytes()
+
+    def _remembered(self, word: str | tuple[str, int]) -> bytes:
+        if isinstance(word, str):
+            return self._packed(word)
+        return self._packed(word[0], [i for i in range(_BITS) if word[1] >> i & 1])
+
+    def __call__(self, text: str, key: int) -> bytes:
+        """Packed ids of ``text``; ``key`` (from 0) decides which merges each word skips."""
+        chunks = self.model.chunks(" " + text)
+        if not self.limit:
+            return b"".join(map(self.known.__getitem__, chunks))
+        source = np.random.PCG64(key)
+        return b"".join([self._vary(chunks[i : i + _AT_ONCE], source) for i in range(0, len(chunks), _AT_ONCE)])
+
+    def _draw(self, source: np.random.PCG64, n: int) -> np.ndarray:
+        """Whether each of ``n`` merges (an even number) is skipped."""
+        return source.random_raw(n // 2).astype("<u8", copy=False).view("<u4") < self.limit
+
+    def _vary(self, chunks: list[str], source: np.random.PCG64) -> bytes:
+        bits = np.packbits(self._draw(source, len(chunks) * _BITS), bitorder="little").view("<u4").astype(np.int64)
+        # n characters have at most n - 1 merges that aren't skipped; later bits don't matter.
+        merges = np.fromiter(map(len, chunks), np.int64, len(chunks)) - 1
+        used = merges
+        while True:
+            mattering = bits & (1 << np.minimum(used, _BITS)) - 1
+            more = merges + np.bitwise_count(mattering)
+            if (more == used).all():
+                break
+            used = more
+        long = {}
+        for i in np.flatnonzero(used > _BITS).tolist():
+            long[i] = self._packed(chunks[i], set(np.flatnonzero(self._draw(source, 4 * len(chunks[i]))).tolist()))
+            chunks[i], mattering[i] = "", 0
+        varied = np.flatnonzero(mattering)
+        for i, skipped in zip(varied.tolist(), mattering[varied].tolist()):
+            chunks[i] = chunks[i], skipped
+        packed = list(map(self.known.__getitem__, chunks))
+        for i, ids in long.items():
+            packed[i] = ids
+        return b"".join(packed)
 
-    def memo(key: int) -> Memo:
-        return Memo(lambda chunk: np.array(_model(model).merge(chunk, dropout, key), "<i4").tobytes(), _MEMO // variants)
 
-    return [memo(zlib.crc32(f"{seed}:{v}".encode())) for v in range(variants)]
+@lru_cache(maxsize=1)
+def _segmenter(model: bytes, dropout: float) -> Segmenter:
+    """One for all tasks of a worker process."""
+    return Segmenter(model, dropout)
 
 
 def read_model(model_file: str) -> bytes:
@@ -145,28 +189,27 @@ def read_model(model_file: str) -> bytes:
         return f.read()
 
 
-def encode(spark: SparkSession, model: bytes, text: Column | str, key: Column | str, dropout: float = 0.1, seed: int = 0, variants: int = 2) -> Column:
+def encode(spark: SparkSession, model: bytes, text: Column | str, key: Column | str, dropout: float = 0.1, seed: int = 0) -> Column:
     """Piece ids of the whole ``text`` as array<int>; null gives null, empty text no ids.
 
-    With ``dropout`` 0 the ids are the library's own.  ``key``, such as the document's id,
-    picks one of ``variants`` ways to segment each word under ``seed``; another epoch takes
-    another seed.
+    With ``dropout`` 0 the ids are the library's own.  Under one ``seed``, ``key``
+    decides how each occurrence of a word is segmented.  It should differ between all rows, such as
+    the document's id with the epoch.
     """
     shared = spark.sparkContext.broadcast(model)  # as large as the model file
 
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array, ways: pa.Array) -> pa.Array:
-        memos, chunks = _memos(shared.value, dropout, seed, variants), _model(shared.value).chunks
+    def ids(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        segment = _segmenter(shared.value, dropout)
         packed = []
-        for text, way in zip(texts, ways):
+        for text, number in zip(texts, keys):
             value = text.as_py()
-            packed.append(b"".join(map(memos[way.as_py()].__getitem__, chunks(" " + value))) if value else b"")
+            packed.append(segment(value, number.as_py() % (1 << 64)) if value else b"")
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
         values = pa.array(np.frombuffer(b"".join(packed), "<i4"))
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=texts.is_null())
 
-    way = F.pmod(F.xxhash64(key), F.lit(variants)).cast("int")
-    return ids(text, way)
+    return ids(text, F.xxhash64(F.lit(seed), key))
 
 
 def decode(spark: SparkSession, model: bytes, ids: Column | str) -> Column:

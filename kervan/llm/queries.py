@@ -123,5 +123,6 @@ def pieces_with_dropout(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = merge_dropout.read_model(_tokenizer("piece_bpe_32k.model"))
     docs = read_table(spark, tables_dir, "documents")
     coded = docs.select("doc_id", "text", merge_dropout.encode(spark, model, "text", "doc_id", DROPOUT).alias("ids"))
+    coded = evaluate_once(coded, ["ids"])
     lossless = merge_dropout.decode(spark, model, "ids").eqNullSafe(F.col("text"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), lossless.alias("lossless"), "ids")

@@ -59,10 +59,28 @@ def test_merging_without_dropout_is_the_librarys_and_with_it_lossless(spark):
     assert [r.ids for r in again] == [r.ids for r in rows] != [r.ids for r in other]
 
 
+def test_each_occurrence_of_a_word_is_segmented_anew(spark):
+    model = M.read_model(path("piece_bpe_32k.model"))
+    text = " ".join(["international"] * 3000)
+    df = spark.createDataFrame([(1, 1, text), (1, 2, text), (2, 1, text)], "doc_id bigint, epoch int, text string")
+    rows = df.select(M.encode(spark, model, "text", F.struct("doc_id", "epoch"), dropout=0.3).alias("ids")).collect()
+    assert len({tuple(r.ids) for r in rows}) == 3
+    merges = M.MergeModel(model)
+    words = [[]]
+    for i in rows[0].ids:
+        if merges.surfaces[i].startswith(b" ") and words[-1]:
+            words.append([])
+        words[-1].append(i)
+    assert len(words) == 3000 and len(set(map(tuple, words))) > 50
+    whole, rng = merges.merge(" international"), np.random.default_rng(1)
+    drawn = [merges.merge(" international", set(np.flatnonzero(rng.random(60) < 0.3))) for _ in range(3000)]
+    assert abs(words.count(whole) - drawn.count(whole)) < 200 and abs(sum(map(len, words)) - sum(map(len, drawn))) < 600
+
+
 def test_both_agendas_merge_alike(monkeypatch):
     model = M.MergeModel(M.read_model(path("piece_bpe_32k.model")))
     words = [w for t in TEXTS if t for w in model.chunks(t)] + [" internationalization", " theretheretherethere", "aaaaaaaaaaaa"]
-    merged = lambda: [model.merge(w, p, key) for w in words for p in (0.0, 0.2, 0.5) for key in range(5)]
+    merged = lambda: [model.merge(w, set(np.flatnonzero(np.random.default_rng(key).random(4 * len(w)) < p))) for w in words for p in (0.0, 0.2, 0.5) for key in range(5)]
     short = merged()
     monkeypatch.setattr(M, "_SHORT", 0)
     assert merged() == short
