@@ -112,7 +112,8 @@ class WordEncoder:
     The tokenizer first splits a text into words and encodes each on its own, so a word's
     ids never change.  ``_SPLIT`` is the tokenizer's own pattern, written for ``re``, and its words go
     straight to the tokenizer's merges.  Texts with characters outside ``_PLAIN``, which ``re``
-    may class differently, go to the tokenizer whole.
+    may class differently, go to the tokenizer whole, and so do those with an added token such as
+    <|endoftext|>, which it gives its own id.
     """
 
     _LETTERS = "A-Za-zªºÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ"  # all that ``_PLAIN`` has
@@ -126,7 +127,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # a text can't make control tokens
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merges = self.tokenizer.model
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -141,7 +142,7 @@ class WordEncoder:
         return [array("I", [t.id for t in merge(w)]).tobytes() for w in rewritten.split(chr(self._CHARACTERS[0]))]
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        plain = [self._PLAIN.fullmatch(t) is not None for t in texts]
+        plain = [self._PLAIN.fullmatch(t) is not None and not any(a in t for a in self.added) for t in texts]
         words = [self._SPLIT.findall(t) if p else () for t, p in zip(texts, plain)]
         if len(self.known) > self._MEMO:  # forget what wasn't used since the last time
             self.older, self.known = self.known, {}

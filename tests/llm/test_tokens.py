@@ -12,7 +12,7 @@ from kervan.llm import merge_dropout as M
 from kervan.llm import token_files as T
 from kervan.llm.wordpiece import PieceCounter, count_pieces, model_pieces
 
-TEXTS = ["The quick brown fox, don't!", "", None, "  two  spaces \n\tand lines\n", "x" * 5000, "日本語 ½ ² テスト", "▁ ▁x", "<s> <|endoftext|> é́", " ", "a\x1cb\x85c", "naïve Ωmega Привет 123", "x1.y,\nZ  (a)b²c ß!?  9é"]
+TEXTS = ["The quick brown fox, don't!", "", None, "  two  spaces \n\tand lines\n", "x" * 5000, "日本語 ½ ² テスト", "▁ ▁x", "<s> <|endoftext|> é́", " ", "a\x1cb\x85c", "naïve Ωmega Привет 123", "x1.y,\nZ  (a)b²c ß!?  9é", "one <|endoftext|>two"]
 
 
 def path(name):
@@ -101,7 +101,6 @@ def test_token_files_hold_the_tokenizers_ids_in_order(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     folder = tempfile.mkdtemp(prefix="kervan-tokens-") + "/files"
     T.write_token_files(table(spark, TEXTS).orderBy(F.desc("doc_id")), folder, path("byte_bpe_50k.json"), 2)
     rows = T.read_token_files(spark, folder).withColumn("crc", F.crc32("tokens")).orderBy("doc_id").collect()
@@ -110,6 +109,7 @@ def test_token_files_hold_the_tokenizers_ids_in_order(spark):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert (row.start, bytes(row.tokens), row.crc) == (start, ids.tobytes(), zlib.crc32(ids.tobytes()))
         start += len(ids)
+    assert 50256 in np.frombuffer(rows[-1].tokens, "<u4")  # the added token's own id
 
 
 def test_no_documents(spark):
