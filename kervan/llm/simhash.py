@@ -179,23 +179,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     gets the group's least id that isn't null.
     """
     prints = cut_lineage(docs.select(F.col(id_col), simhash(text_col, shingle).alias("fingerprint")))
-    first = cut_lineage(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first")))
+    return _with_least(prints, F.col(id_col), distance).select(id_col, "fingerprint", F.col("least").alias("component_id"))
+
+
+def _with_least(prints: DataFrame, value: Column, distance: int) -> DataFrame:
+    """``prints`` with the ``least`` value in the group of each row's ``fingerprint``."""
+    first = cut_lineage(prints.groupBy("fingerprint").agg(F.min(value).alias("first")))
     roots = cut_lineage(connected_components(link_fingerprints(first.select("fingerprint"), distance)))
     members = first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = members.join(groups, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(id_col, "fingerprint", "component_id")
+    groups = members.groupBy("root").agg(F.min("first").alias("least"))
+    return prints.join(members.join(groups, "root").select("fingerprint", "least"), "fingerprint")
 
 
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, distance: int = MAX_DISTANCE) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the row with the least id.
 
-    A null id never stands for a group that has others.  Of rows with one id, any one stays.
+    Ids may be null, which come last, or repeated: a row is known by its id and a hash of its
+    text.  Of rows that are equal in both, any one stays.
     """
-    groups = cut_lineage(near_duplicates(docs, id_col, text_col, shingle, distance).select(F.col(id_col).alias("__id"), "component_id"))
-    copies = groups.filter(~F.col("__id").eqNullSafe(F.col("component_id"))).select("__id").distinct()
+    digest = F.xxhash64(text_col)
+    prints = cut_lineage(docs.select(F.col(id_col).alias("__id"), digest.alias("__text"), simhash(text_col, shingle).alias("fingerprint")))
+    row = F.struct(F.col("__id").isNull().alias("last"), "__id", "__text")
+    rows = cut_lineage(_with_least(prints, row, distance).select("__id", "__text", row.eqNullSafe(F.col("least")).alias("first")))
+    copies = rows.filter(~F.col("first")).select("__id", "__text").distinct()
     if copies.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         copies = F.broadcast(copies)
-    kept = docs.join(copies, docs[id_col].eqNullSafe(copies["__id"]), "left_anti")
-    repeated = groups.groupBy("__id").count().filter("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates([id_col])
+    keyed = docs.withColumn("__digest", digest)
+    kept = keyed.join(copies, keyed[id_col].eqNullSafe(copies["__id"]) & (keyed["__digest"] == copies["__text"]), "left_anti")
+    repeated = rows.filter("first").groupBy("__id", "__text").count().filter("count > 1")
+    return (kept if repeated.isEmpty() else kept.dropDuplicates([id_col, "__digest"])).drop("__digest")

@@ -72,6 +72,13 @@ def test_repeated_and_null_ids_leave_one_row(spark):
     assert sorted(r.doc_id for r in simhash.keep_one_each(df).collect()) == [1, 2]
 
 
+def test_unrelated_texts_with_null_or_repeated_ids_stay(spark):
+    rows = [(1, "a b c d"), (None, "a b c d"), (None, "k l m n"), (None, "p q r s"), (None, "p q r s"), (None, None), (7, "e f g h"), (7, "t u v w"), (8, "t u v w")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in simhash.keep_one_each(df).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[3], rows[5], rows[6], rows[7]], key=str)
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 60)] + [(7, 7), (200, 150)]
     want = roots({n for x in links for n in x}, links)
