@@ -65,3 +65,14 @@ def join_small(df: DataFrame, other: DataFrame, on: list[str], how: str = "inner
     if other.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         other = F.broadcast(other)
     return df.join(other, on=on, how=how)
+
+
+def split_words(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """Words of ``text`` between ASCII white space, in lists from about ``size`` bytes each, so that a very
+    long text never has all its words in memory.  No word is cut."""
+    start = 0
+    while start < len(text):
+        end = text.find(b" ", start + size)
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
+        start = end

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kervan.functions.json import evaluate_once
-from kervan.llm import license_scan, merge_dropout, mixing, quality, secret_scan, sharding, simhash, token_files, topk, wordpiece
+from kervan.llm import divergence, filter_audit, license_scan, merge_dropout, mixing, permutation_index, quality, secret_scan, sharding, simhash, token_files, topk, wordpiece
 from kervan.session import new_work_dir, read_table
 
 END_OF_DOCUMENT = 2  # id after each document in token files
@@ -126,3 +126,19 @@ def pieces_with_dropout(spark: SparkSession, tables_dir: str) -> DataFrame:
     coded = evaluate_once(coded, ["ids"])
     lossless = merge_dropout.decode(spark, model, "ids").eqNullSafe(F.col("text"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), lossless.alias("lossless"), "ids")
+
+
+def source_word_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that mark each source."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def filter_order_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes at each place of every order, by source."""
+    return filter_audit.filter_interactions(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the twenty nearest vectors by inner product, for every twentieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return permutation_index.search(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
