@@ -1,9 +1,9 @@
 """What a chain of quality filters removes, in every order of the filters.
 
-The texts become a sparse matrix of documents and words.  Words get codes from one dictionary of the whole
-collection: each shard first numbers its own words, so only one row for each word and shard is looked up, however often
-a word is used.  A shard stores its rows compressed: ``starts`` says where each document's cells begin, ``columns`` and
-``counts`` hold the codes and frequencies of all its cells.  The sums and lengths of the rows decide the filters on words.
+The texts become a sparse matrix of documents and words, whose row sums and row lengths decide the filters on words.  Its
+rows are compressed: ``starts`` says where each document's cells begin, ``columns`` and ``counts`` hold all cells of a shard.
+Words get codes from one dictionary of the whole collection.  A shard numbers its own words first, so the dictionary
+sees each word once for every shard, however often it is used, and the cells are never moved.
 """
 
 from __future__ import annotations
@@ -16,65 +16,64 @@ from math import factorial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kervan.llm.common import join_small, split_words
-from kervan.operators.scan import number_rows
 from kervan.session import cut_lineage, new_work_dir
 
 FILTERS = "ABCDE"  # short, repetitive, capitals, symbols, copies
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One shard for each batch of (doc, text), with its own words numbered from 0."""
+    """One shard for each batch of (doc, text)."""
+
+    def whole(values: pa.Array | np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values if isinstance(values, pa.Array) else pa.array(values))
+
     for i, batch in enumerate(batches):
-        codes: dict[bytes, int] = defaultdict(count().__next__)
-        sizes, columns, counts = [0], [], []
+        places: dict[bytes, int] = defaultdict(count().__next__)
+        sizes, sums, columns, counts = [0], [], [np.empty(0, np.int32)], [np.empty(0, np.int32)]
         for text in batch.column(1).to_pylist():
             found: Counter = Counter()
             for words in split_words(text):
                 found.update(words)
-            columns.append(np.fromiter(map(codes.__getitem__, found), np.int32, len(found)))
+            columns.append(np.fromiter(map(places.__getitem__, found), np.int32, len(found)))
             counts.append(np.fromiter(found.values(), np.int32, len(found)))
             sizes.append(len(found))
-        whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        words = pa.array(list(codes), pa.binary()).cast(pa.string())
-        cells = [pa.array(np.concatenate(c) if c else np.empty(0, np.int32)) for c in ([np.cumsum(sizes, dtype=np.int32)], columns, counts)]
-        key = pa.array([TaskContext.get().partitionId() << 32 | i], pa.int64())
-        yield pa.record_batch([key, *map(whole, [batch.column(0), *cells, words])], ["shard", "docs", "starts", "columns", "counts", "words"])
+            sums.append(int(counts[-1].sum(dtype=np.int64)))
+        words = pa.array(list(places), pa.binary()).cast(pa.string())
+        shard = pa.array([TaskContext.get().partitionId() << 16 | i], pa.int64())
+        cells = [batch.column(0), np.cumsum(sizes, dtype=np.int32), pa.array(sums, pa.int64()), np.concatenate(columns), np.concatenate(counts), words]
+        yield pa.record_batch([shard, *map(whole, cells)], ["shard", "docs", "starts", "sums", "columns", "counts", "words"])
 
 
 def document_term_matrix(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
-    """The documents' word counts as a sparse matrix in shards, and its dictionary.
+    """The documents' word counts as a sparse matrix in shards, and its dictionary.  Both are stored.
 
-    Returns (shard, docs, starts, columns, counts) and (word, code).  ``docs`` lists the shard's documents with all their
-    columns but ``text``; document i has the cells from ``starts[i]`` to ``starts[i + 1]``.  Codes run from 0 in the
-    byte order of the words.  Words stand between ASCII white space; null texts have none.  Both tables are stored.
+    Returns (shard, docs, starts, sums, columns, counts) and (shard, column, word, code).  ``docs`` lists the shard's documents
+    with all their columns but ``text``; document i has the cells from ``starts[i]`` to ``starts[i + 1]`` and ``sums[i]``
+    words.  A cell's column is numbered within its shard; the dictionary gives its word and that word's code, which is the
+    same in all shards.  Words stand between ASCII white space; null texts have none.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "term-matrix")
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("doc")
     rows = docs.select(rest, F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    cells = "starts array<int>, columns array<int>, counts array<int>, words array<string>"
-    schema = f"shard bigint, docs array<{rows.schema['doc'].dataType.simpleString()}>, {cells}"
-    rows.mapInArrow(_shards, schema).write.parquet(f"{folder}/shards")
+    fields = f"shard bigint, docs array<{rows.schema['doc'].dataType.simpleString()}>, starts array<int>, sums array<bigint>"
+    rows.mapInArrow(_shards, f"{fields}, columns array<int>, counts array<int>, words array<string>").write.parquet(f"{folder}/shards")
     shards = spark.read.parquet(f"{folder}/shards")
 
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    number_rows(words.select("word").distinct(), ["word"], "code").write.parquet(f"{folder}/dictionary")
-    dictionary = spark.read.parquet(f"{folder}/dictionary")
-    codes = words.join(dictionary, "word").groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("place", "code"))).alias("codes"))
-    coded = shards.drop("words").join(codes.select("shard", F.col("codes.code").alias("codes")), "shard", "left")
-    coded.withColumn("columns", F.transform("columns", lambda c: F.get("codes", c))).drop("codes").write.parquet(f"{folder}/matrix")
-    return spark.read.parquet(f"{folder}/matrix"), dictionary
+    # A word's code is its first place in any shard.  One text can't hold 2**27 different words.
+    words = shards.select("shard", F.posexplode("words").alias("column", "word"))
+    code = F.min(F.shiftleft("shard", 27) + F.col("column")).over(Window.partitionBy("word"))
+    words.withColumn("code", code).write.parquet(f"{folder}/dictionary")
+    return shards.drop("words"), spark.read.parquet(f"{folder}/dictionary")
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
     """Each document of ``matrix`` with ``n_words``, the sum of its row, and ``n_distinct``, its number of cells."""
-    begin = lambda i: F.get("starts", i)
-    length = lambda i: begin(i + 1) - begin(i)
-    total = lambda i: F.aggregate(F.slice("counts", begin(i) + 1, length(i)), F.lit(0).cast("bigint"), lambda n, c: n + c)
-    rows = F.transform("docs", lambda doc, i: F.struct(doc.alias("doc"), total(i).alias("n_words"), length(i).alias("n_distinct")))
+    size = lambda i: F.get("starts", i + 1) - F.get("starts", i)
+    rows = F.transform("docs", lambda doc, i: F.struct(doc.alias("doc"), F.get("sums", i).alias("n_words"), size(i).alias("n_distinct")))
     return matrix.select(F.explode(rows).alias("row")).select("row.doc.*", "row.n_words", "row.n_distinct")
 
 

@@ -114,13 +114,15 @@ def test_matrix_holds_every_word(spark):
     rows = corpus(4, 60)
     docs = spark.createDataFrame(rows, DOCS).select("doc_id", "source", "text")
     matrix, dictionary = filter_audit.document_term_matrix(docs)
-    words = {r["code"]: r["word"] for r in dictionary.collect()}
-    assert list(words) and sorted(words) == list(range(len(words))) and sorted(words.values(), key=str.encode) == [words[i] for i in range(len(words))]
+    entries = dictionary.collect()
+    assert len({r["code"] for r in entries}) == len({r["word"] for r in entries}) == len({(r["code"], r["word"]) for r in entries})
+    words = {(r["shard"], r["column"]): r["word"] for r in entries}
     found = Counter()
     for shard in matrix.collect():
         for i, doc in enumerate(shard["docs"]):
             cells = slice(shard["starts"][i], shard["starts"][i + 1])
-            found[doc["doc_id"], frozenset(zip((words[c] for c in shard["columns"][cells]), shard["counts"][cells]))] += 1
+            assert shard["sums"][i] == sum(shard["counts"][cells])
+            found[doc["doc_id"], frozenset(zip((words[shard["shard"], c] for c in shard["columns"][cells]), shard["counts"][cells]))] += 1
     assert found == Counter((r[0], frozenset(Counter((r[1] or "").split()).items())) for r in rows)
 
 
