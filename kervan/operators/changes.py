@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from kervan.functions import json as J
 from kervan.functions import scalars as S
+from kervan.operators.scan import Running, running
 
 LISTINGS_TOPIC = "mkt.shop.listings"
 FAVORITES_TOPIC = "mkt.shop.favorites"
@@ -94,7 +95,7 @@ def _typed(v: Column, how: str) -> Column:
     raise ValueError(how)
 
 
-def open_envelopes(records: DataFrame, spec: ImageSpec = LISTING_IMAGE) -> DataFrame:
+def open_envelopes(records: DataFrame, spec: ImageSpec = LISTING_IMAGE, with_before: bool = False) -> DataFrame:
     """Parse each record's value once and expose the envelope parts.
 
     Adds ``op``, ``lsn``, ``commit_time``, the typed key column, the typed image
@@ -103,6 +104,9 @@ def open_envelopes(records: DataFrame, spec: ImageSpec = LISTING_IMAGE) -> DataF
     object), ``no_payload`` (missing, null or empty), ``unknown_op``, ``no_image``
     (the image the op needs is null or has no fields) and ``bad_value`` (no integer
     key, no lsn, or a required field that does not type).
+
+    ``with_before`` also adds ``before``: the value columns of the before image, or null
+    if it is missing or has no fields.
     """
     # Each stage refers to the previous stage's columns, so the JSON text is parsed
     # once per record and every field access is a lookup in the parsed VARIANT.
@@ -160,8 +164,11 @@ def open_envelopes(records: DataFrame, spec: ImageSpec = LISTING_IMAGE) -> DataF
         .when(~F.col("__image_ok"), F.lit("no_image"))
         .when(bad_value, F.lit("bad_value"))
     )
+    if with_before:
+        fields = [_typed(J.field(F.col("__before"), f"$.{c}"), spec.kinds[c]).alias(c) for c in spec.values]
+        opened = opened.withColumn("before", F.when(J.has_fields("__before"), F.struct(*fields)))
     opened = opened.withColumn("reason", reason).drop("__image_ok", "__image", "__before", "__lsn", "__ts_ms")
-    derived = [spec.key, "op", "lsn", "commit_time", *typed, "reason", "__after"]
+    derived = [spec.key, "op", "lsn", "commit_time", *typed, "reason", "__after", *(["before"] if with_before else [])]
     return J.evaluate_once(opened.drop("__doc", "__payload"), derived)
 
 
@@ -202,14 +209,14 @@ def action_of(op: Column) -> Column:
     )
 
 
-def partial_fold(changes: DataFrame, spec: ImageSpec = LISTING_IMAGE, seq: str = "lsn") -> DataFrame:
-    """Mergeable per-key summary of a set of changes.
+def partial_fold(changes: DataFrame, spec: ImageSpec = LISTING_IMAGE, seq: str = "lsn", by: tuple[str, ...] = ()) -> DataFrame:
+    """Mergeable per-key summary of a set of changes, also split ``by`` other columns.
 
     ``last``: (seq, image) of the key's newest change; ``anchor``: (seq, op) of its
     newest non-update change.  Both are maxima, so summaries of any split of the
     log merge exactly (``merge_partials``), in any order and any number of times.
     """
-    return changes.groupBy(spec.key).agg(
+    return changes.groupBy(spec.key, *by).agg(
         F.max(F.struct(F.col(seq).alias("seq"), *[F.col(c) for c in spec.values])).alias("last"),
         F.max(F.when(F.col("op") != "u", F.struct(F.col(seq).alias("seq"), F.col("op")))).alias("anchor"),
         F.count(F.lit(1)).alias("n_changes"),
@@ -369,3 +376,41 @@ def apply_events(replica: DataFrame, events: DataFrame, spec: ImageSpec = LISTIN
         *[F.col(f"after.{c}").alias(c) for c in spec.values],
     )
     return apply_net_changes(replica, net, spec)
+
+
+def _exact_values(columns: dict[str, Column], spec: ImageSpec) -> Column:
+    """A row's values to compare: texts by their SHA-256 digests, so that long ones aren't carried along."""
+    return F.struct(*[(F.sha2(columns[c], 256) if spec.kinds[c] == "string" else columns[c]).alias(c) for c in spec.values])
+
+
+def chain_breaks(records: DataFrame, replica: DataFrame, topic: str = LISTINGS_TOPIC, spec: ImageSpec = LISTING_IMAGE) -> DataFrame:
+    """Changes whose before image disagrees with the state that the key's previous change left.
+
+    A complete log is a chain: each change starts from where the one before it ended, the first from the key's row in
+    ``replica``.  A break means that changes between the two never arrived.  Snapshot reads (``r``) have no before image and
+    aren't checked.  Returns (lsn, key, op, previous_lsn, status, diff_columns).  ``status`` is 'no_row' if only the
+    before image has a row, 'unexpected_row' if only the state has one, and 'changed' if they differ in ``diff_columns``.
+
+    The previous change is found by a running maximum that splits a hot key over several tasks, and only a
+    key's first change is joined with the replica.
+    """
+    opened = open_envelopes(records.filter((F.col("topic") == topic) & F.col("value").isNotNull()), spec, with_before=True)
+    before = F.when(F.col("before").isNotNull(), _exact_values({c: F.col("before")[c] for c in spec.values}, spec))
+    after = F.when(F.col("op") != "d", _exact_values({c: F.col(c) for c in spec.values}, spec))
+    changes = opened.filter(F.col("reason").isNull()).select("lsn", spec.key, "op", before.alias("before"), after.alias("after"))
+    latest = Running("previous", "max", F.struct("lsn", "after"))
+    linked = running(changes.dropDuplicates(["lsn"]), keys=[spec.key], order=["lsn"], aggregates=[latest]).drop("after")
+
+    held = replica.select(spec.key, _exact_values({c: F.col(c) for c in spec.values}, spec).alias("state"))
+    first = linked.filter(F.col("previous").isNull()).join(held, spec.key, "left")
+    rest = linked.filter(F.col("previous").isNotNull()).withColumn("state", F.col("previous.after"))
+    both = first.unionByName(rest).filter(F.col("op") != "r")
+    differing = F.array_compact(F.array(*[F.when(~F.col("before")[c].eqNullSafe(F.col("state")[c]), F.lit(c)) for c in spec.values]))
+    status = (
+        F.when(F.col("before").isNotNull() & F.col("state").isNull(), F.lit("no_row"))
+        .when(F.col("before").isNull() & F.col("state").isNotNull(), F.lit("unexpected_row"))
+        .when(F.col("before").isNotNull() & (F.size(differing) > 0), F.lit("changed"))
+    )
+    found = both.withColumns({"status": status, "diff_columns": differing}).filter(F.col("status").isNotNull())
+    named = F.when(F.col("status") == "changed", F.col("diff_columns")).otherwise(F.array().cast("array<string>"))
+    return found.select("lsn", spec.key, "op", F.col("previous.lsn").alias("previous_lsn"), "status", named.alias("diff_columns"))

@@ -124,5 +124,10 @@ def number_rows(df: DataFrame, order: list[str], name: str = "seq", start: int =
     """Add a gapless row number ``name`` (``start``, ``start`` + 1, ...) in ``order``
     across the whole table, however it is partitioned: a running count over the
     range-partitioned table, with no single-task window."""
-    counted = running(df, keys=[], order=order, aggregates=[Running("__n", "sum", F.lit(1), inclusive=True)])
+    return number_rows_by(df, [], order, name, start)
+
+
+def number_rows_by(df: DataFrame, keys: list[str], order: list[str], name: str = "seq", start: int = 0) -> DataFrame:
+    """``number_rows`` within each combination of ``keys``; a hot one is split over several tasks."""
+    counted = running(df, keys=keys, order=order, aggregates=[Running("__n", "sum", F.lit(1), inclusive=True)])
     return counted.withColumn(name, (F.col("__n") - 1 + F.lit(start)).cast("bigint")).drop("__n")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kervan.plans import tables
+from kervan.plans.offers import produce_price_feed_to
 from kervan.session import new_work_dir
 from kervan.sources.topics import topic_stream, write_segments
 from kervan.streaming import window_export as WE
@@ -76,3 +77,24 @@ def bursty_window_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     WE.run_export(stream, paths, policy, processing_time="1 second")
     WE.flush(spark, paths, policy)
     return WE.committed_csv(spark, paths)
+
+
+def produce_and_export_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offer pipeline end to end: publish the offer file's valid lines to a topic, stream that topic
+    through the export, and return what the CSV files hold."""
+    work = new_work_dir(spark, "produce_and_export_offers")
+    produce_price_feed_to(spark, tables.offer_lines(spark, tables_dir), f"{work}/topic", f"{work}/quarantine")
+    paths = WE.ExportPaths(f"{work}/export")
+    WE.run_export(topic_stream(spark, f"{work}/topic"), paths)
+    WE.flush(spark, paths)
+    return WE.committed_csv(spark, paths)
+
+
+def backfill_late_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows added to the finished export because their records arrived after the window had closed."""
+    return WE.backfill_late(spark, _run(spark, tables_dir, "backfill_late_windows"))
+
+
+def window_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows that late records would still change, if the export waited 1, 5 or 15 minutes longer."""
+    return WE.late_revisions(spark, _run(spark, tables_dir, "window_revisions"), [60, 300, 900])

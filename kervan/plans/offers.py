@@ -3,6 +3,8 @@ publish them as priced-offer records."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def numbered_offers(lines: DataFrame) -> DataFrame:
     """Valid lines in ``line_no`` order with a gapless ``seq`` from 0 across the whole
     input, however it is partitioned (a range-partitioned running count)."""
     good = O.parse_offer_lines(lines).filter(~F.col("bad"))
-    return number_rows(good, order=["line_no"], name="seq")
+    return number_rows(good.select("line_no"), order=["line_no"], name="seq")
 
 
 def stamp_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,34 +43,17 @@ def produce_price_feed_to(spark: SparkSession, lines: DataFrame, topic_dir: str,
     topic at ``topic_dir``; unparseable lines go to ``quarantine``.  Returns the
     produced rows (``line_no``, new ``id``, fields and ``sent_at``).
     """
-    parsed = O.parse_offer_lines(lines)
+    parsed = O.parse_offer_lines(lines).persist()
     parsed.filter("bad").select("line_no", "line").write.mode("append").parquet(quarantine)
-    n = numbered_offers(lines)
-    sent_at = S.format_wire_time(F.current_timestamp())
-    produced = n.select(
-        "line_no",
-        F.col("seq").alias("id"),
-        "product",
-        "description",
-        "price",
-        "kdv",
-        sent_at.alias("sent_at"),
-    )
+    numbered = number_rows(parsed.filter(~F.col("bad")).select("line_no", *OFFER_COLUMNS), order=["line_no"], name="seq")
+    sent_at = S.format_wire_time(F.lit(datetime.now(timezone.utc)))
+    produced = numbered.select("line_no", F.col("seq").alias("id"), *OFFER_COLUMNS[1:], sent_at.alias("sent_at"))
     O.publish_json(produced, topic_dir)
+    parsed.unpersist()
     return produced
 
 
 def produce_price_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer job over the stored offer file; returns the produced rows."""
     work = new_work_dir(spark, "produce_price_feed")
-    lines = tables.offer_lines(spark, tables_dir)
-    produce_price_feed_to(spark, lines, f"{work}/topic", f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/topic").select(
-        "line_no",
-        F.get_json_object("value", "$.id").cast("bigint").alias("id"),
-        F.get_json_object("value", "$.product").alias("product"),
-        F.get_json_object("value", "$.description").alias("description"),
-        F.get_json_object("value", "$.price").cast("bigint").alias("price"),
-        F.get_json_object("value", "$.kdv").cast("double").alias("kdv"),
-        F.get_json_object("value", "$.timestamp_column").alias("sent_at"),
-    )
+    return produce_price_feed_to(spark, tables.offer_lines(spark, tables_dir), f"{work}/topic", f"{work}/quarantine")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kervan.functions import scalars as S
 from kervan.operators import changes as C
+from kervan.operators.asof import join_as_of
 from kervan.operators.scan import Running, running
 from kervan.plans import tables
 from kervan.session import new_work_dir
@@ -387,6 +388,11 @@ def replica_by_hourly_batches(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def change_chain_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing changes that don't follow from the change before them: others between the two are missing from the log."""
+    return C.chain_breaks(tables.listing_changes(spark, tables_dir), tables.listing_snapshot(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- favorites
 
 
@@ -415,3 +421,16 @@ def favorites_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     fav = favorites_replica(spark, tables_dir)
     listings = replica(spark, tables_dir).select(F.col("id").alias("listing_id"))
     return fav.join(listings, "listing_id", "left_anti").select("id", "listing_id", "member_ref", "created_at")
+
+
+def favorite_price_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current favorites whose listing is cheaper now than when the member saved it."""
+    saved = favorites_replica(spark, tables_dir).select("id", "listing_id", "member_ref", F.col("created_at").cast("timestamp").alias("saved_at"))
+    history = listing_history_scd2(spark, tables_dir).select(F.col("id").alias("listing_id"), "version", "valid_from", "valid_to", "is_current", "price")
+    priced = join_as_of(saved, history, key="listing_id", at="saved_at", since="valid_from", number="version")
+    was_valid = F.col("valid.valid_to").isNull() | (F.col("valid.valid_to") > F.col("saved_at"))
+    old, new = F.col("valid.price"), F.col("newest.price")
+    ratio = F.when(old != 0, (old.cast("double") - new.cast("double")) / old.cast("double"))
+    return priced.filter(F.col("valid").isNotNull() & was_valid & F.col("newest.is_current") & (new < old)).select(
+        F.col("id").alias("favorite_id"), "member_ref", "listing_id", old.alias("saved_price"), new.alias("current_price"), ratio.alias("drop_ratio")
+    )

@@ -9,7 +9,7 @@ from kervan.plans import tables
 from kervan.session import new_work_dir
 from kervan.sources import files
 from kervan.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA, topic_stream
-from kervan.streaming import counters
+from kervan.streaming import counters, landing
 
 
 def _topic_path(tables_dir: str) -> str:
@@ -49,3 +49,11 @@ def archive_change_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     files.write_partitioned(rec, f"{work}/archive", ["topic", "arrival_date"], ["timestamp", "partition", "offset"])
     schema = f"{RECORD_SCHEMA.simpleString()[7:-1].replace(':', ' ')}, arrival_date date"
     return spark.read.schema(schema).parquet(f"{work}/archive").select(*RECORD_COLUMNS, "arrival_date")
+
+
+def land_changes_in_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the change topic in batches of 100 records or two minutes, and describe each batch."""
+    tables.listing_changes(spark, tables_dir)
+    root = new_work_dir(spark, "land_changes_in_batches")
+    landing.run_landing(topic_stream(spark, _topic_path(tables_dir)), root)
+    return landing.batches(spark, root)

@@ -64,6 +64,15 @@ CSV_OPTIONS = {
 }
 
 
+# A text of backslashes and an N would be read as null: it gets one more backslash in the file.
+_NULL_LIKE, _ESCAPED = r"^(\\+N)$", r"^\\(\\+N)$"
+
+
+def _replace_texts(df: DataFrame, pattern: str, by: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    return df.withColumns({c: F.regexp_replace(c, pattern, by) for c in texts})
+
+
 def write_csv(
     df: DataFrame, path: str, partitions: int | None = None, max_records_per_file: int | None = None
 ) -> None:
@@ -72,7 +81,7 @@ def write_csv(
     caps file size.  Replaces whatever a previous attempt left at ``path``."""
     if partitions:
         df = df.repartition(partitions)
-    writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
+    writer = _replace_texts(df, _NULL_LIKE, r"\\$1").write.mode("overwrite").options(**CSV_OPTIONS)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.csv(path)
@@ -80,4 +89,4 @@ def write_csv(
 
 def read_csv(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     """Read CSV written by ``write_csv`` under a declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)
+    return _replace_texts(spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths), _ESCAPED, "$1")

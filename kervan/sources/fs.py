@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +36,40 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     files.rename(f.makeQualified(temporary), f.makeQualified(p), options)
 
 
+def create_marker(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file unless it exists, and say whether this call did.
+
+    Of several writers that try at once, exactly one succeeds, and readers never see the file half written: it is
+    written under a temporary name, which the store then changes only if the final name is free.
+    """
+    f, p = _fs(spark, path)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    temporary = f"{path}.{uuid.uuid4().hex}.tmp"
+    write_marker(spark, temporary, text)
+    try:
+        if f.getUri().getScheme() == "file":  # a local rename replaces what is there, a link doesn't
+            at = lambda name: jvm.java.io.File(f.makeQualified(jvm.org.apache.hadoop.fs.Path(name)).toUri()).toPath()
+            jvm.java.nio.file.Files.createLink(at(path), at(temporary))
+        else:
+            no_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+            files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(f.getUri(), conf)
+            files.rename(f.makeQualified(jvm.org.apache.hadoop.fs.Path(temporary)), f.makeQualified(p), no_options)
+        return True
+    except Py4JJavaError as err:
+        if "FileAlreadyExistsException" in str(err.java_exception.getClass()):
+            return False
+        raise
+    finally:
+        f.delete(jvm.org.apache.hadoop.fs.Path(temporary), False)
+
+
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    f, p = _fs(spark, path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(to)
+    f.mkdirs(target.getParent())
+    f.rename(p, target)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     f, p = _fs(spark, path)
     return bool(f.exists(p) and f.getFileStatus(p).isDirectory())

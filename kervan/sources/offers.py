@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kervan.functions import json as J
+from kervan.sources.topic_log import append_records
 
 OFFER_FIELDS = {"id": "integer", "product": "string", "description": "string", "price": "integer", "kdv": "number"}
 
@@ -49,15 +50,15 @@ def publish_json(
     """Publish rows as topic records without a key: the value is the UTF-8 JSON object
     of the offer fields (nulls written as null) plus ``timestamp_column`` = ``sent_at``.
 
-    With ``bootstrap_servers`` the records go to Kafka's ``topic``; otherwise they are
-    appended to the stored topic at ``topic_dir`` (with ``line_no`` kept alongside)."""
+    ``id`` must count the rows from 0.  With ``bootstrap_servers`` the records go to Kafka's
+    ``topic``; otherwise they are appended to the stored topic at ``topic_dir``."""
     value = F.to_json(
         F.struct(
             "id", "product", "description", "price", "kdv", F.col("sent_at").alias("timestamp_column")
         ),
         {"ignoreNullFields": "false"},
     )
-    records = rows.select("line_no", F.lit(None).cast("string").alias("key"), value.alias("value"))
+    records = rows.select("id", F.lit(None).cast("string").alias("key"), value.alias("value"))
     if bootstrap_servers:
         (
             records.select("key", "value")
@@ -69,4 +70,4 @@ def publish_json(
         return
     if topic_dir is None:
         raise ValueError("give a stored topic folder or Kafka bootstrap servers")
-    records.write.mode("append").parquet(topic_dir)
+    append_records(records, topic_dir, topic, number="id")

@@ -21,12 +21,14 @@ State lives in plain folders below the job's root, one per batch id:
 
 A batch with a marker is skipped on replay, and every folder is overwritten by a
 replay, so files reach ``out`` exactly once.  When the input ends, ``flush`` emits
-the windows that are still open (marker ``commits/final``).
+the windows that are still open (marker ``commits/final``).  ``backfill_late`` can
+then add the rows of late records (markers ``commits/backfill-N``).
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,9 @@ CSV_SCHEMA = (
     "id bigint, product string, description string, price bigint, kdv double, "
     "price_with_kdv double, window_start timestamp"
 )
+LATE_COLUMNS = [*RECORD_ID, "event_time", "window_start", "watermark"]
+
+
 @dataclass(frozen=True)
 class ExportPaths:
     root: str
@@ -131,7 +136,7 @@ def export_batch(
         "late", F.coalesce(F.col("watermark") >= F.col("window_end"), F.lit(False))
     ).cache()
     keep_cols = ["window_start", "window_end", *RECORD_ID, *P.EXPORT_COLUMNS]
-    tagged.filter("late").select(*RECORD_ID, "event_time", "window_start", "watermark").write.mode(
+    tagged.filter("late").select(*LATE_COLUMNS, *P.EXPORT_COLUMNS).write.mode(
         "overwrite"
     ).parquet(paths.sub(f"late/batch={batch_id}"))
     tagged.filter(~F.col("late")).select(*keep_cols).write.mode("overwrite").parquet(
@@ -206,13 +211,15 @@ def flush(spark: SparkSession, paths: ExportPaths, policy: WritePolicy = WritePo
 
 def committed_csv(spark: SparkSession, paths: ExportPaths) -> DataFrame:
     """The rows held by committed CSV files, in the export's column order."""
-    names = [str(b) for b in _committed(spark, paths)]
+    names = [f"batch={b}" for b in _committed(spark, paths)]
     if fs.exists(spark, paths.sub("commits/final")):
-        names.append("final")
-    dirs = [paths.sub(f"out/batch={n}") for n in names if fs.exists(spark, paths.sub(f"out/batch={n}"))]
-    if not dirs:
-        return spark.createDataFrame([], CSV_SCHEMA).select("window_start", *P.EXPORT_COLUMNS)
-    csv = read_csv(spark, dirs, CSV_SCHEMA)
+        names.append("batch=final")
+    names += [fs.read_marker(spark, paths.sub(f"commits/{n}")) for n in _backfills(spark, paths)]
+    return _csv_rows(spark, [paths.sub(f"out/{n}") for n in names if fs.exists(spark, paths.sub(f"out/{n}"))])
+
+
+def _csv_rows(spark: SparkSession, folders: list[str]) -> DataFrame:
+    csv = read_csv(spark, folders, CSV_SCHEMA) if folders else spark.createDataFrame([], CSV_SCHEMA)
     return csv.select("window_start", *P.EXPORT_COLUMNS)
 
 
@@ -224,6 +231,55 @@ def committed_counts(spark: SparkSession, paths: ExportPaths) -> DataFrame:
     )
 
 
-def dropped_late(spark: SparkSession, paths: ExportPaths) -> DataFrame:
+def _late_records(spark: SparkSession, paths: ExportPaths) -> DataFrame:
+    """Every record dropped as late once, with the values it would have been exported with."""
     dirs = [paths.sub(f"late/batch={b}") for b in _committed(spark, paths)]
-    return spark.read.parquet(*dirs).distinct()
+    return spark.read.parquet(*dirs).dropDuplicates(RECORD_ID)
+
+
+def dropped_late(spark: SparkSession, paths: ExportPaths) -> DataFrame:
+    return _late_records(spark, paths).select(LATE_COLUMNS)
+
+
+def _backfills(spark: SparkSession, paths: ExportPaths) -> list[str]:
+    return [n for n in fs.list_names(spark, paths.sub("commits")) if n.startswith("backfill-")]
+
+
+def backfill_late(spark: SparkSession, paths: ExportPaths, policy: WritePolicy = WritePolicy()) -> DataFrame:
+    """Add to the export what it lost because records arrived after their window had closed; return the added rows.
+
+    A late row that the window already has, such as a resent copy, adds nothing.  The rows form one new folder of
+    CSV files, which counts once its marker exists.  Of two backfills at the same time one gets the next marker, and
+    the other compares again; so no row is added twice, and a repeated backfill adds none.
+    """
+    while True:
+        done = _backfills(spark, paths)
+        late = _late_records(spark, paths).select("window_start", *P.EXPORT_COLUMNS)
+        folder = f"backfill={uuid.uuid4().hex}"
+        write_csv(late.subtract(committed_csv(spark, paths)).select(*CSV_COLUMNS), paths.sub(f"out/{folder}"), policy.partitions, policy.max_records_per_file)
+        added = _csv_rows(spark, [paths.sub(f"out/{folder}")])
+        if added.isEmpty() or fs.create_marker(spark, paths.sub(f"commits/backfill-{len(done):06d}"), folder):
+            return added
+
+
+def late_revisions(spark: SparkSession, paths: ExportPaths, allowances: list[int]) -> DataFrame:
+    """The windows that late records would still change if they stayed open longer, for each of ``allowances`` in seconds.
+
+    Returns (allowance_seconds, window_start, late_records, exported_rows, new_rows).
+    """
+    late, exported = _late_records(spark, paths), committed_csv(spark, paths)
+    allowance = F.explode(F.array(*[F.lit(a) for a in allowances])).alias("allowance_seconds")
+    end = F.unix_micros("window_start") + 1_000_000 * (W.WINDOW_SECONDS + F.col("allowance_seconds"))
+
+    def per_window(rows: DataFrame, name: str) -> DataFrame:
+        admitted = rows.select("window_start", "watermark", allowance).filter(F.unix_micros("watermark") < end)
+        return admitted.groupBy("allowance_seconds", "window_start").agg(F.count("*").alias(name))
+
+    # A row that several late records repeat joins with the first of them.
+    columns = ["window_start", *P.EXPORT_COLUMNS]
+    known = exported.withColumn("exported", F.lit(True)).withColumn("watermark", F.lit(None).cast("timestamp"))
+    rows = late.select(*columns, "watermark", F.lit(None).cast("boolean").alias("exported")).unionByName(known)
+    new = rows.groupBy(columns).agg(F.min("watermark").alias("watermark"), F.max("exported").alias("exported")).filter("exported is null")
+    counts = exported.groupBy("window_start").agg(F.count("*").alias("exported_rows"))
+    found = per_window(late, "late_records").join(per_window(new, "new_rows"), ["allowance_seconds", "window_start"], "left").join(counts, "window_start", "left")
+    return found.na.fill(0, ["exported_rows", "new_rows"]).select("allowance_seconds", "window_start", "late_records", "exported_rows", "new_rows")
