@@ -30,6 +30,13 @@ class Memo(dict):
         self[key] = value
         return value
 
+    def learn(self, values: dict) -> None:
+        """Add results that were computed otherwise."""
+        if len(self) + len(values) > self.size:
+            self.older = dict(self)
+            self.clear()
+        self.update(values)
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""

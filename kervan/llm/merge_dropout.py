@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 from kervan.llm.common import Memo
 
 SPACE = "▁"
-_MEMO = 350_000  # words with the merges they skip; as many again may wait to be forgotten
+_MEMO = 100_000  # short words; as many again may wait to be forgotten
 _SHORT = 48
 _BITS = 32  # merges of a word that are decided at once; longer words get their own
-_AT_ONCE = 2_000  # words
+_AT_ONCE = 200_000  # words that are merged together
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 # No piece has a space after another character, so merges never leave such a chunk.
 _BY_SPACE = re.compile(" *[^ ]+| +")
@@ -50,6 +51,15 @@ class MergeModel:
         self.surfaces = [p.replace(SPACE, " ").encode() if p in self.ids else b"" for p in names]
         for value, i in self.byte_ids.items():
             self.surfaces[i] = bytes([value])
+        # For many words at once: the piece of each character, and the place in the merge order of each pair of
+        # pieces that can merge, by a key of both.
+        single = {ord(p.replace(SPACE, " ")): i for p, i in self.ids.items() if len(p) == 1}
+        self.of_character = np.full(0x110000, -1, np.int32)
+        self.of_character[list(single)] = list(single.values())
+        self.in_order = np.array([self.ids[p] for p in self.order], np.int32)
+        splits = ((self.ids.get(p[:k]), self.ids.get(p[k:]), n) for p, n in self.order.items() for k in range(1, len(p)))
+        pairs = np.array([(a * len(names) + b, n) for a, b, n in splits if a is not None and b is not None] or [(-1, 0)], np.int64)
+        self.pair, self.pair_order = np.ascontiguousarray(pairs[np.argsort(pairs[:, 0])].T)
         joined = any(_JOINED.search(p.replace(SPACE, " ")) for p in self.ids)
         self.chunks = (_BY_SPACE if joined else _BY_LETTERS).findall
         if len(self.byte_ids) < 256:
@@ -111,6 +121,66 @@ class MergeModel:
                 agenda[k] = rank_of(parts[k] + parts[k + 1], none)
         return parts
 
+    def _offers(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Places in the merge order, or its length for pieces that don't merge.  -1 stands for no piece."""
+        key = left.astype(np.int64) * len(self.surfaces) + right
+        at = np.minimum(np.searchsorted(self.pair, key), len(self.pair) - 1)
+        return np.where((self.pair[at] == key) & (left >= 0) & (right >= 0), self.pair_order[at], len(self.order)).astype(np.int32)
+
+    def merge_many(self, words: list[str], skipped: np.ndarray) -> list[bytes | None]:
+        """``merge`` for many short words, one merge of each at a time: ids as 32-bit numbers.
+
+        Bit i of a word's ``skipped`` leaves out merge i.  None stands for words that need ``merge`` itself: those
+        with a character that has no piece, or a literal sign of the model's for spaces.
+        """
+        out: list[bytes | None] = [None] * len(words)
+        if not words:
+            return out
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(sizes) - sizes
+        pieces = self.of_character[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
+        known = np.minimum.reduceat(pieces, starts) >= 0
+        for least, most in pairwise((0, 4, 6, 8, 11, 16, 28, 1000)):  # words of like length together
+            rows = np.flatnonzero(known & (sizes > least) & (sizes <= most))
+            if len(rows):
+                columns = np.arange(sizes[rows].max())
+                parts = np.where(columns < sizes[rows, None], pieces[np.minimum(starts[rows, None] + columns, len(pieces) - 1)], -1)
+                for row, ids in self._merged(rows, parts, skipped[rows]):
+                    out[row] = ids
+        return out
+
+    def _merged(self, rows: np.ndarray, parts: np.ndarray, skipped: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        """Merge the pieces in each row of ``parts`` until none are left to merge."""
+        none, columns = len(self.order), np.arange(parts.shape[1])
+        end = lambda a, fill: np.c_[a[:, 1:], np.full(len(a), fill, a.dtype)]
+        offers = np.c_[self._offers(parts[:, :-1], parts[:, 1:]), np.full(len(parts), none, np.int32)]
+        taken = 0
+        while len(rows):
+            best = offers.argmin(axis=1)
+            rank = offers[np.arange(len(rows)), best]
+            merging = rank < none
+            if 4 * merging.sum() <= 3 * len(rows):  # some words are complete
+                ids = parts[~merging]
+                held = ids >= 0
+                ends, data = np.cumsum(held.sum(axis=1) * 4).tolist(), ids[held].astype("<i4").tobytes()
+                yield from zip(rows[~merging].tolist(), [data[a:b] for a, b in pairwise([0, *ends])])
+                rows, parts, offers, skipped, best, rank = (a[merging] for a in (rows, parts, offers, skipped, best, rank))
+                merging = np.ones(len(rows), bool)
+            skips = merging & (skipped >> min(taken, 62) & 1 > 0)
+            taken += 1
+            offers[skips, best[skips]] = none
+            at = np.flatnonzero(merging & ~skips)
+            k = best[at]
+            place = np.full(len(rows), len(columns))
+            place[at] = k
+            parts = np.where(columns > place[:, None], end(parts, -1), parts)
+            parts[at, k] = self.in_order[rank[at]]
+            offers = np.where(columns >= place[:, None], end(offers, none), offers)
+            inner = k < len(columns) - 1
+            offers[at[inner], k[inner]] = self._offers(parts[at[inner], k[inner]], parts[at[inner], k[inner] + 1])
+            later = k > 0
+            offers[at[later], k[later] - 1] = self._offers(parts[at[later], k[later] - 1], parts[at[later], k[later]])
+
     def _ids(self, parts: list[str]) -> list[int]:
         ids = [self.ids.get(p) for p in parts]
         if None not in ids:
@@ -127,34 +197,52 @@ def _model(model: bytes) -> MergeModel:
 
 
 class Segmenter:
-    """Encodes texts with dropout, remembering the ids of a word by the merges that it skips."""
+    """Encodes texts with dropout, remembering the ids of short words that skip no merge."""
 
     def __init__(self, model: bytes, dropout: float):
         self.model, self.limit = _model(model), int(dropout * (1 << 32))
-        self.known = Memo(self._remembered, _MEMO)
+        self.known = Memo(self._packed, _MEMO)
 
-    def _packed(self, chunk: str, skipped: Collection[int] = ()) -> bytes:
+    def _packed(self, word: str, skipped: Collection[int] = ()) -> bytes:
         """Ids as 32-bit numbers."""
-        return np.array(self.model.merge(chunk, skipped), "<i4").tobytes()
-
-    def _remembered(self, word: str | tuple[str, int]) -> bytes:
-        if isinstance(word, str):
-            return self._packed(word)
-        return self._packed(word[0], [i for i in range(_BITS) if word[1] >> i & 1])
-
-    def __call__(self, text: str, key: int) -> bytes:
-        """Packed ids of ``text``; ``key`` (from 0) decides which merges each word skips."""
-        chunks = self.model.chunks(" " + text)
-        if not self.limit:
-            return b"".join(map(self.known.__getitem__, chunks))
-        source = np.random.PCG64(key)
-        return b"".join([self._vary(chunks[i : i + _AT_ONCE], source) for i in range(0, len(chunks), _AT_ONCE)])
+        return np.array(self.model.merge(word, skipped), "<i4").tobytes()
+
+    def __call__(self, texts: Iterable[str | None], keys: Iterable[int]) -> Iterator[bytes]:
+        """Packed ids of each text; its key (from 0) decides which merges its words skip.  Words of several
+        texts are merged together."""
+        words: list[str] = []
+        bits: list[np.ndarray] = []
+        ready: dict[int, bytes] = {}
+        ends = [0]
+
+        def finished() -> Iterator[bytes]:
+            skips = np.concatenate(bits) if bits else np.empty(0, np.int64)
+            parts = [self._encoded(words, skips, ready, at, min(at + _AT_ONCE, len(words))) for at in range(0, len(words), _AT_ONCE)]
+            packed = [ids for part in parts for ids in part]
+            for start, end in pairwise(ends):
+                yield b"".join(packed[start:end])
+
+        for text, key in zip(texts, keys):
+            chunks = self.model.chunks(" " + text) if text else []
+            if chunks:
+                bits.append(self._skips(chunks, np.random.PCG64(key), ready, len(words)))
+            words += chunks
+            ends.append(len(words))
+            if len(words) >= _AT_ONCE:
+                yield from finished()
+                words.clear(), bits.clear(), ready.clear()
+                ends = [0]
+        yield from finished()
 
     def _draw(self, source: np.random.PCG64, n: int) -> np.ndarray:
         """Whether each of ``n`` merges (an even number) is skipped."""
         return source.random_raw(n // 2).astype("<u8", copy=False).view("<u4") < self.limit
 
-    def _vary(self, chunks: list[str], source: np.random.PCG64) -> bytes:
+    def _skips(self, chunks: list[str], source: np.random.PCG64, ready: dict[int, bytes], place: int) -> np.ndarray:
+        """The merges that each of a text's words skips, as bits.  Words with more merges than bits are
+        put into ``ready`` at once, by their place after the ``place`` words before."""
+        if not self.limit:
+            return np.zeros(len(chunks), np.int64)
         bits = np.packbits(self._draw(source, len(chunks) * _BITS), bitorder="little").view("<u4").astype(np.int64)
         # n characters have at most n - 1 merges that aren't skipped; later bits don't matter.
         merges = np.fromiter(map(len, chunks), np.int64, len(chunks)) - 1
@@ -165,17 +253,27 @@ class Segmenter:
             if (more == used).all():
                 break
             used = more
-        long = {}
         for i in np.flatnonzero(used > _BITS).tolist():
-            long[i] = self._packed(chunks[i], set(np.flatnonzero(self._draw(source, 4 * len(chunks[i]))).tolist()))
-            chunks[i], mattering[i] = "", 0
-        varied = np.flatnonzero(mattering)
-        for i, skipped in zip(varied.tolist(), mattering[varied].tolist()):
-            chunks[i] = chunks[i], skipped
-        packed = list(map(self.known.__getitem__, chunks))
-        for i, ids in long.items():
-            packed[i] = ids
-        return b"".join(packed)
+            ready[place + i] = self._packed(chunks[i], set(np.flatnonzero(self._draw(source, 4 * len(chunks[i]))).tolist()))
+        return mattering
+
+    def _encoded(self, words: list[str], bits: np.ndarray, ready: dict[int, bytes], start: int, end: int) -> list[bytes]:
+        """Packed ids of the words from ``start`` to ``end``."""
+        part = words[start:end]
+        out: list[bytes | None] = list(map(self.known.get, part))
+        varied = np.flatnonzero(bits[start:end]).tolist()
+        for i, ids in zip(varied, self.model.merge_many([part[i] for i in varied], bits[start:end][varied])):
+            out[i] = ids if ids is not None else self._packed(part[i], [n for n in range(_BITS) if bits[start + i] >> n & 1])
+        for i, ids in ready.items():
+            if start <= i < end:
+                out[i - start] = ids
+        missing = [i for i, ids in enumerate(out) if ids is None]
+        new = [w for w in {part[i] for i in missing} if len(w) <= _SHORT and w not in self.known.older]
+        merged = zip(new, self.model.merge_many(new, np.zeros(len(new), np.int64)))
+        self.known.learn({w: ids for w, ids in merged if ids is not None})
+        for i in missing:
+            out[i] = self.known[part[i]] if len(part[i]) <= _SHORT else self._packed(part[i])
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -201,10 +299,7 @@ def encode(spark: SparkSession, model: bytes, text: Column | str, key: Column |
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array, keys: pa.Array) -> pa.Array:
         segment = _segmenter(shared.value, dropout)
-        packed = []
-        for text, number in zip(texts, keys):
-            value = text.as_py()
-            packed.append(segment(value, number.as_py() % (1 << 64)) if value else b"")
+        packed = list(segment((t.as_py() for t in texts), (k.as_py() % (1 << 64) for k in keys)))
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
         values = pa.array(np.frombuffer(b"".join(packed), "<i4"))
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=texts.is_null())

@@ -86,6 +86,18 @@ def test_both_agendas_merge_alike(monkeypatch):
     assert merged() == short
 
 
+def test_many_words_merge_as_one_by_one():
+    model = M.MergeModel(M.read_model(path("piece_bpe_32k.model")))
+    words = [w for t in TEXTS if t for w in model.chunks(" " + t) if len(w) < 30] + [" internationalization", "aaaaaaaaaaaa", " q", "é", " qzxjkvbnqw"]
+    words, rng = words * 40, np.random.default_rng(7)
+    skipped = np.packbits(rng.random((len(words), 32)) < rng.choice([0, 0.1, 0.6], (len(words), 1)), bitorder="little").view("<u4").astype(np.int64)
+    got = model.merge_many(words, skipped)
+    assert sum(ids is not None for ids in got) > len(words) / 2 and model.merge_many([], skipped[:0]) == []
+    for word, bits, ids in zip(words, skipped.tolist(), got):
+        if ids is not None:
+            assert np.frombuffer(ids, "<i4").tolist() == model.merge(word, {i for i in range(32) if bits >> i & 1})
+
+
 @pytest.mark.parametrize("high", [1, 2, 300, 50257, 2**32 - 1])
 @pytest.mark.parametrize("n", [0, 1, 127, 128, 129, 3000])
 def test_packed_ids_come_back(n, high):
