@@ -20,9 +20,14 @@ from kervan.session import cut_lineage
 STEPS = 4096  # parts of an epoch's order; only the part in which the budget ends is sorted
 
 
-def estimated_tokens(text: Column | str) -> Column:
-    """Tokens of ``text`` at four bytes each, rounded up; one for null or empty text."""
-    return F.greatest(F.ceil(F.octet_length(text) / 4), F.lit(1)).cast("bigint")
+TOKENS = r"\p{L}[\p{L}\p{M}]*|\p{N}{1,3}|[^\s\p{L}\p{N}]"
+
+
+def count_tokens(text: Column | str) -> Column:
+    """Tokens of the whole ``text``: words, groups of up to three digits, and single other signs.  Null or
+    empty text counts as one, for the end of the document."""
+    text = F.col(text) if isinstance(text, str) else text
+    return (F.regexp_count(F.coalesce(text, F.lit("")), F.lit(TOKENS)) + 1).cast("bigint")
 
 
 def _path(levels: list[str]) -> Column:
@@ -60,9 +65,9 @@ def share_budget(leaves: DataFrame, levels: list[str], weights: dict[tuple[str,
     return plan
 
 
-def _place(id_col: str, seed: int, epoch: Column) -> Column:
+def _place(seed: int, epoch: Column) -> Column:
     """A row's place in the order of one epoch."""
-    return F.xxhash64(F.col(f"`{id_col}`"), F.lit(seed), epoch.cast("bigint"))
+    return F.xxhash64("__key", F.lit(seed), epoch.cast("bigint"))
 
 
 def _step(place: Column) -> Column:
@@ -77,20 +82,21 @@ def mix_sources(
     budget: float | None = None,
     epochs: int = 4,
     seed: int = 0,
-    id_col: str = "doc_id",
+    id_cols: tuple[str, ...] = ("doc_id",),
 ) -> DataFrame:
     """The rows of ``docs`` that a mix to target weights takes, with ``copies``: how often each.
 
     ``levels`` names the tree's levels, from the root down, and gives each row's node; a null is a node
     of its own.  ``tokens`` is a row's size, ``budget`` the size of the mix (by default that of
     all rows).  A leaf's copies differ by one at most.  Its last epoch ends with the row
-    that fills the budget; rows with an equal id are taken together.  A column named ``copies``
+    that fills the budget.  Rows that are equal in all ``id_cols`` are taken together, so these should
+    tell rows apart, such as the id with the text where ids are null or repeated.  A column named ``copies``
     is replaced.
     """
     names = [f"__level{i}" for i in range(len(levels))]
     docs = docs.drop("copies")
-    placed = docs.withColumns(dict(zip(names, levels.values()))).withColumn("__leaf", _path(names))
-    rows = cut_lineage(placed.select(F.col(f"`{id_col}`"), *names, "__leaf", tokens.cast("double").alias("tokens")))
+    placed = docs.withColumns(dict(zip(names, levels.values()))).withColumns({"__leaf": _path(names), "__key": F.xxhash64(*[F.col(f"`{c}`") for c in id_cols])})
+    rows = cut_lineage(placed.select("__key", *names, "__leaf", tokens.cast("double").alias("tokens")))
     leaves = cut_lineage(rows.groupBy("__leaf", *names).agg(F.sum("tokens").alias("tokens")))
     size = leaves.agg(F.sum("tokens")).first()[0] or 0.0
     plan = share_budget(leaves, names, weights, size if budget is None else budget, epochs)
@@ -98,7 +104,7 @@ def mix_sources(
     plan = plan.withColumn("full", F.floor(F.col("target") / F.col("tokens") + 1e-9)).withColumn("rest", F.col("target") - F.col("full") * F.col("tokens"))
     plan = cut_lineage(plan.select("__leaf", "full", "rest"))
 
-    place = _place(id_col, seed, F.col("full") + 1)
+    place = _place(seed, F.col("full") + 1)
     ordered = join_small(rows, plan.filter("rest > 1e-6"), ["__leaf"]).select("__leaf", "rest", place.alias("place"), "tokens")
     before = Window.partitionBy("__leaf").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     steps = ordered.groupBy("__leaf", "rest", _step(F.col("place")).alias("step")).agg(F.sum("tokens").alias("tokens"))
@@ -112,7 +118,7 @@ def mix_sources(
     ends = ending.groupBy("__leaf").agg(F.max("step").alias("__step"), F.max("place").alias("__place"))
     plan = cut_lineage(plan.join(ends, "__leaf", "left").select("__leaf", F.col("full").alias("__full"), "__step", "__place"))
 
-    place = _place(id_col, seed, F.col("__full") + 1)
+    place = _place(seed, F.col("__full") + 1)
     again = (_step(place) < F.col("__step")) | ((_step(place) == F.col("__step")) & (place <= F.col("__place")))
     copies = (F.col("__full") + F.coalesce(again, F.lit(False)).cast("int")).cast("int")
     return join_small(placed, plan, ["__leaf"]).withColumn("copies", copies).filter("copies > 0").select(*[F.col(f"`{c}`") for c in docs.columns], "copies")

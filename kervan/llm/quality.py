@@ -111,14 +111,16 @@ def _word_distance(common: Column, n_words: Column) -> Column:
     return F.array_min(F.transform(F.array(*languages), distance))
 
 
-def rate_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def rate_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Add quality measures and the verdict ``kept`` to ``docs``, replacing columns of these names.
 
     ``n_words`` (separated by ASCII white space), ``word_chars``, ``n_symbols`` (any of
     ``#*$%&|<>``), ``n_dup_lines`` (non-blank lines equal to an earlier one),
     ``n_repeat_words`` (words in three-word windows found at least twice), ``base_failed``
     (too few words or too much repetition), ``character_distance`` and ``word_distance``
-    (to the nearest reference; null for texts too short to compare).  Null text counts as
+    (to the nearest reference; null for texts too short to compare).  Words are compared only in
+    texts whose ``lang_col`` names a language of ``COMMON_WORDS``; others, and tables without this
+    column, are judged by the other measures.  Null text counts as
     empty: no words, so it is rejected.  All work stays within the row.
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "character_distance", "word_distance", "kept"]
@@ -132,6 +134,7 @@ def rate_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     listed = sorted({w for words in COMMON_WORDS.values() for w in words})
     common = F.transform(F.filter(words, lambda w: F.lower(w).isin(listed)), F.lower)
     patterns = {"letter": r"[\p{L}\p{M}]+", "upper": r"\p{Lu}+", "digit": "[0-9]+"}
+    has_reference = F.col(lang_col).isin(list(COMMON_WORDS)) if lang_col in docs.columns else F.lit(False)
     counted = read.select(
         *docs.columns,
         F.size(words).cast("long").alias("n_words"),
@@ -156,7 +159,7 @@ def rate_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_repeat_words",
         ((n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * n_words)).alias("base_failed"),
         F.when(size >= MIN_CHARS_COMPARED, shares).alias("__shares"),
-        F.when(n_words >= MIN_WORDS_COMPARED, _word_distance(F.col("__common"), n_words)).alias("word_distance"),
+        F.when((n_words >= MIN_WORDS_COMPARED) & has_reference, _word_distance(F.col("__common"), n_words)).alias("word_distance"),
     )
     measured = evaluate_once(measured, ["base_failed", "__shares", "word_distance"])
     character_distance = js_distance(F.col("__shares"), _numbers(CHARACTERS.values()))

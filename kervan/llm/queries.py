@@ -66,7 +66,7 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of each document and whether it is kept."""
-    return quality.rate_quality(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text").select(
+    return quality.rate_quality(read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")).drop("text").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_distance", "word_distance"
     )
 
@@ -85,13 +85,13 @@ def word_piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed(docs: DataFrame) -> DataFrame:
     """``docs`` mixed to the production weights, with ``copies``."""
     levels: dict[str, Column] = {"domain": F.when(F.col("source") == "src0", "crawl").otherwise("selected"), "lang": F.col("lang"), "source": F.col("source")}
-    return mixing.mix_sources(docs, levels, MIX_WEIGHTS, mixing.estimated_tokens("text"), epochs=EPOCHS)
+    return mixing.mix_sources(docs, levels, MIX_WEIGHTS, mixing.count_tokens("text"), epochs=EPOCHS, id_cols=("doc_id", "text"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that the mix takes, and how often."""
     docs = read_table(spark, tables_dir, "documents")
-    return mixed(docs).select("doc_id", "lang", "source", mixing.estimated_tokens("text").alias("n_tokens"), "copies")
+    return mixed(docs).select("doc_id", "lang", "source", mixing.count_tokens("text").alias("n_tokens"), "copies")
 
 
 def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,10 +143,13 @@ def spans_of(text: str | None, novelty: float = NOVELTY) -> list[Span]:
     found += _private_keys(text, novelty)
     known = sorted(found)
     at, reach = 0, 0  # the known spans that start before a candidate's end, and how far they reach
-    name, value = 0, 0  # where the names joined to a candidate by "=" start, and where its value would
+    value = 0  # where the value of the last name would start
+    named, searched = False, 0  # whether a name joined to it by "=" is sensitive, of those before ``searched``
     for m in _TOKEN.finditer(text):
         start, end = m.span()
-        name, value = name if start == value else start, end
+        if start != value:
+            named, searched = False, start
+        value = end
         if end - start < _LEAST:
             continue
         while at < len(known) and known[at][0] < end:
@@ -155,7 +158,8 @@ def spans_of(text: str | None, novelty: float = NOVELTY) -> list[Span]:
         if reach > start:
             continue
         follows = 0 < reach >= start - CONTEXT and not _WORD.search(text, reach, start)
-        if not follows and not _SENSITIVE.search(text, min(name, max(0, start - CONTEXT)), start):
+        named, searched = named or bool(_SENSITIVE.search(text, searched, start)), start
+        if not (follows or named or _SENSITIVE.search(text, max(0, start - CONTEXT), start)):
             continue
         if is_novel(text[max(0, start - WINDOW) : start], m[0], text[end : end + WINDOW], novelty):
             found.append((start, end, "novel"))

@@ -128,6 +128,20 @@ def test_mix_takes_whole_epochs_and_a_beginning(spark):
     assert mixing.mix_sources(docs.limit(0), {"source": F.col("source")}, {}, size).count() == 0
 
 
+def test_null_and_repeated_ids_keep_the_budget(spark):
+    rows = [(None if i % 3 == 0 else i // 2, f"text {i}") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for seed in range(4):
+        got = mixing.mix_sources(docs, {"all": F.lit("a")}, {}, F.lit(10), budget=3000, epochs=2, seed=seed, id_cols=("doc_id", "text"))
+        assert sum(10 * r.copies for r in got.collect()) == 3000
+
+
+def test_tokens_are_counted(spark):
+    texts = [None, "", "Two words.", "été 12345 a-b", "x\n\t y"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(mixing.count_tokens("t")).collect()
+    assert [r[0] for r in got] == [1, 1, 4, 7, 3]
+
+
 def test_shards_are_even_gapless_and_move_little(spark):
     for n in (0, 5, 1003):
         df = spark.range(n).select(F.col("id").alias("doc_id"), F.lit("old").alias("shard"))

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -139,6 +140,26 @@ def test_quality_verdict_follows_labels(spark, data_root):
     assert kept[1] >= 0.99 and kept[0] <= 0.4
 
 
+def test_languages_without_a_reference_are_not_judged_by_words(spark):
+    """Made-up prose of words that no reference lists."""
+    rng = random.Random(3)
+    words = ["casa", "gatto", "perché", "sempre", "lungo", "mattina", "strada", "piccolo", "parlare", "verde"]
+    text = ". ".join(" ".join(rng.choices(words, k=12)).capitalize() for _ in range(40)) + "."
+    rows = spark.createDataFrame([(0, text, "it"), (1, text, None), (2, text, "en")], "doc_id int, text string, lang string")
+    assert [(r.kept, r.word_distance is None) for r in rate_quality(rows).orderBy("doc_id").collect()] == [(True, True), (True, True), (False, False)]
+
+
+def test_long_chains_of_names_take_linear_time():
+    """One token after another, joined by "=", none of them sensitive (made up for the test)."""
+    def seconds(n):
+        start = time.process_time()
+        assert spans_of("=".join(["abcdefghijklmnopqrst"] * n)) == []
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(80_000) < 20 * max(seconds(10_000), 0.01)
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     assert rate_quality(none).count() == detect_licenses(none).count() == none.select(find_secrets("text")).count() == 0
