@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ SAMPLE = 2048  # vectors that pivots are chosen from and that give each query it
 PIVOTS = 32
 QUERY_BLOCK = 4096  # queries that meet a ring at once
 
-_PAIRS = "query_id bigint, vec_id bigint, score double"
+_PAIRS = "key bigint, query_id bigint, vec_id bigint, score double"
 
 
 def usable(vector: Column | str) -> Column:
@@ -79,7 +80,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     (query_id, rank from 1, vec_id, score), ties to the smaller id; all vectors where there are fewer
     than ``k``.  A vector with the query's own id is not compared.  Null ids and vectors that aren't
     ``usable`` take no part; shorter vectors count as padded with zeros.  Repeated ids are
-    vectors of their own.  Scores are doubles: exact for integers below 2**53.
+    vectors and queries of their own.  Scores are doubles: exact for integers below 2**53.
     """
     spark = vectors.sparkSession
     named = lambda df: df.select(F.col(df.columns[0]).cast("bigint").alias("id"), F.col(df.columns[1]).cast("array<double>").alias("vector")).filter(F.col("id").isNotNull() & usable("vector"))
@@ -107,7 +108,10 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     def planned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each query's rings with the least distance that each may hold, nearest first."""
+        first = TaskContext.get().partitionId() << 32
         for b in batches:
+            keys = np.arange(first, first + b.num_rows)  # repeated ids are queries of their own
+            first += b.num_rows
             ids, points = b.column(0).to_numpy(), _matrix(b.column(1), width)
             scores = _best(points @ sample_vectors.T, sample_ids, ids, k)[1]
             bound = scores[:, -1] if scores.shape[1] == k else np.full(len(ids), -np.inf)
@@ -117,11 +121,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             for part, ring in enumerate(ring_of):
                 least[:, ring] = np.minimum(least[:, ring], gaps[:, part])
             order = np.argsort(least, axis=1, kind="stable")
-            columns = [b.column(0), b.column(1), pa.array(bound), pa.array(list(ring_ids[order].astype(np.int32))), pa.array(list(np.take_along_axis(least, order, axis=1)))]
-            yield pa.record_batch(columns, ["id", "vector", "bound", "rings", "gaps"])
+            columns = [pa.array(keys), b.column(0), b.column(1), pa.array(bound), pa.array(list(ring_ids[order].astype(np.int32))), pa.array(list(np.take_along_axis(least, order, axis=1)))]
+            yield pa.record_batch(columns, ["key", "id", "vector", "bound", "rings", "gaps"])
 
-    plans = queries.mapInArrow(planned, "id bigint, vector array<double>, bound double, rings array<int>, gaps array<double>")
-    blocks = F.pmod(F.xxhash64("id"), F.lit(max(1, -(-queries.count() // QUERY_BLOCK)))).cast("int")
+    plans = queries.mapInArrow(planned, "key bigint, id bigint, vector array<double>, bound double, rings array<int>, gaps array<double>")
+    blocks = F.pmod(F.xxhash64("key"), F.lit(max(1, -(-queries.count() // QUERY_BLOCK)))).cast("int")
     plans = cut_lineage(plans.withColumn("block", blocks))
 
     def visit(asked: DataFrame) -> DataFrame:
@@ -139,8 +143,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             best, scores = _best(points[at : at + 256] @ vectors.T, ids, own[at : at + 256], k)
             row, place = np.nonzero(scores >= asked["bound"].to_numpy()[at : at + 256, None])
             real = scores[row, place] > -np.inf
-            found.append((own[at + row][real], ids[best[row, place]][real], scores[row, place][real]))
-        return pa.table([np.concatenate(c) for c in zip(*found)], ["query_id", "vec_id", "score"])
+            found.append((asked["key"].to_numpy()[at + row][real], own[at + row][real], ids[best[row, place]][real], scores[row, place][real]))
+        return pa.table([np.concatenate(c) for c in zip(*found)], ["key", "query_id", "vec_id", "score"])
 
     return _expand(plans, visit, reach, k)
 
@@ -148,12 +152,12 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 def _expand(plans: DataFrame, visit, reach: float, k: int) -> DataFrame:
     """Visit each query's nearest ring, and then all that its k-th best score leaves open."""
     size = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ask = lambda df, places: df.select("id", "vector", "bound", "block", F.explode(places).alias("ring"))
+    by_score = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")
+    ask = lambda df, places: df.select("key", "id", "vector", "bound", "block", F.explode(places).alias("ring"))
 
     near = cut_lineage(visit(ask(plans, F.slice("rings", 1, 1))))
-    kth = near.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("kth")).dropDuplicates(["id"])
-    known = plans.join(kth, "id", "left").withColumn("bound", F.greatest("bound", "kth"))
+    kth = near.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") == k).select("key", F.col("score").alias("kth"))
+    known = plans.join(kth, "key", "left").withColumn("bound", F.greatest("bound", "kth"))
     # Inner product s is distance sqrt(|q|^2 + reach^2 - 2 s); the margin covers rounding.
     radius = F.sqrt(F.greatest(size + reach**2 - 2 * F.col("bound"), F.lit(0.0))) + 1e-6 * (1 + reach)
     open_rings = F.filter(F.arrays_zip("rings", "gaps"), lambda r: r["gaps"] <= F.col("radius"))

@@ -176,3 +176,10 @@ def test_search_matches_brute_force(spark, hot):
     assert not got
     assert topk.search(vectors.limit(3), vectors.limit(1), k=5).count() == 2
     assert topk.search(vectors.limit(0), vectors, k=5).count() == 0
+
+
+def test_repeated_query_ids_each_get_their_results(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [5.0, 1.0]), (3, [1.0, 7.0])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, v array<double>")
+    got = [tuple(r) for r in topk.search(vectors, vectors.filter("vec_id = 1"), k=2).collect()]
+    assert sorted(got) == sorted([(1, 1, 2, 5.0), (1, 2, 3, 1.0), (1, 1, 3, 7.0), (1, 2, 2, 1.0)])
