@@ -9,12 +9,13 @@ so "licensed under the Apache License, Version 2.0" is one grant and not also a
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kervan.functions.json import evaluate_once
-from kervan.llm.common import count_char
+from kervan.llm.common import count_char, let
 
 # label, SPDX identifier and names, as patterns over words; more specific names first
 FAMILIES = [
@@ -65,6 +66,35 @@ FAMILIES = [
     ("proprietary", "proprietary", ["all rights reserved"]),
 ]
 
+# label, sentence of the license's own text or of the notice it asks for, as a pattern over words
+SENTENCES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
+    ("isc", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    ("bsd", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software is provided"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd-3", "the names? of (?:its|any|other) contributors may be used to endorse or promote products derived from this software"),
+    ("bsd-4", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("apache", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("apache", "software distributed under the license is distributed on an as is basis without warranties or conditions of any kind"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("gpl", "the gnu general public license is intended to guarantee your freedom to share and change"),
+    ("gpl", "the gnu general public license is a free copyleft license for software"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("agpl", "the gnu affero general public license is a free copyleft license for software"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
+    ("lgpl", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license"),
+    ("epl", "the accompanying program is provided under the terms of this eclipse public license"),
+    ("bsl", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("artistic", "the copyright holder maintains some semblance of artistic control"),
+    ("psf", "psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("cc0", "has dedicated the work to the public domain by waiving all of his or her rights"),
+]
+
 # form, confidence, pattern around an SPDX identifier {s} or a name {n}; earlier forms win
 FORMS = [
     ("identifier", 1.0, "spdx license identifier {s}"),
@@ -74,9 +104,10 @@ FORMS = [
 ]
 
 # Text without any of these strings matches no rule.
-GATES = ["licen", "gpl", "gfdl", "cc by", "cc0", "creative commons", "public domain", "all rights reserved"]
+GATES = ["hereby granted", "permission notice", "redistribution", "contributors", "advertising materials", "source versions", "artistic control", "anyone is free", "licen", "gpl", "gfdl", "cc by", "cc0", "creative commons", "public domain", "all rights reserved"]
 
-_HIT = "struct<rule:int,first:int,last:int>"
+_HIT = "struct<first:int,last:int,rule:int>"
+_OPEN, _CLOSE = "\x01", "\x02"  # marks around matches: no word contains them
 
 
 def keyword(pattern: str) -> str:
@@ -87,7 +118,7 @@ def keyword(pattern: str) -> str:
 
 def signature_rules() -> list[dict]:
     """All rules in order: label, form, name (a pattern), confidence, keyword and regex."""
-    out = []
+    out = [{"label": label, "form": "text", "name": text, "confidence": 1.0, "keyword": keyword(text), "regex": f"(?<= ){text}(?= )"} for label, text in SENTENCES]
     for form, confidence, pattern in FORMS:
         for label, spdx, names in FAMILIES:
             for name in [spdx] if "{s}" in pattern else names:
@@ -106,19 +137,17 @@ def license_words(text: Column | str) -> Column:
 
 
 def _places(words: Column, rule: Column) -> Column:
-    """Each match of one rule as (rule, first word, last word)."""
-    gaps = F.split(words, rule["regex"], -1)
-    matches = F.regexp_extract_all(words, rule["regex"], F.lit(0))
-    # The text before word k holds k + 1 spaces.
-    steps = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda gap, match: F.struct(count_char(gap, " ").alias("gap"), count_char(match, " ").alias("inner")))
+    """Each match of one rule as (first word, last word, rule)."""
+
+    def numbers(parts: Column, marked: Callable[[Column], Column]) -> Column:
+        return F.array_compact(F.transform(parts, lambda word, i: F.when(marked(word), i - 1)))
 
-    def step(done: Column, s: Column) -> Column:
-        first = done["spaces"] + s["gap"] - 1
-        hit = F.struct(rule["id"].alias("rule"), first.alias("first"), (first + s["inner"]).alias("last"))
-        return F.struct((done["spaces"] + s["gap"] + s["inner"]).alias("spaces"), F.concat(done["hits"], F.array(hit)).alias("hits"))
+    def pairs(parts: Column) -> Column:
+        firsts, lasts = numbers(parts, lambda w: F.startswith(w, F.lit(_OPEN))), numbers(parts, lambda w: F.endswith(w, F.lit(_CLOSE)))
+        return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last"), rule["id"].alias("rule")))
 
-    start = F.struct(F.lit(0).alias("spaces"), F.array().cast(f"array<{_HIT}>").alias("hits"))
-    return F.aggregate(steps, start, step, lambda done: done["hits"])
+    marked = F.regexp_replace(words, rule["regex"], F.lit(f"{_OPEN}$0{_CLOSE}"))
+    return let(marked, lambda t: F.when(F.contains(t, F.lit(_OPEN)), let(F.split(t, " "), pairs)).otherwise(F.array().cast(f"array<{_HIT}>")))
 
 
 def detect_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -127,7 +156,8 @@ def detect_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``licenses`` is an array of (label, form, name, confidence, first, last, kept): every
     match of every rule, with the places of its first and last word from 0.  ``kept`` is
     false where an earlier rule's match contains it.  Null and empty text have no words
-    and an empty array.  Everything happens within the row, so nothing is shuffled.
+    and an empty array.  Everything happens within the row, so nothing is shuffled, in time
+    that grows with the text's length, however many matches it has.
     """
     rules = signature_rules()
     table = F.array(*[F.struct(F.lit(i).alias("id"), F.lit(r["keyword"]).alias("keyword"), F.lit(r["regex"]).alias("regex")) for i, r in enumerate(rules)])
@@ -140,18 +170,24 @@ def detect_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     for gate in GATES:
         gated = gated | words.contains(gate)
     tried = F.filter(table, lambda r: F.contains(words, r["keyword"]))
-    hits = F.when(gated, F.flatten(F.transform(tried, lambda r: _places(words, r)))).otherwise(F.array().cast(f"array<{_HIT}>"))
+    hits = F.when(gated, F.array_sort(F.flatten(F.transform(tried, lambda r: _places(words, r))))).otherwise(F.array().cast(f"array<{_HIT}>"))
     n_words = F.when(words == "  ", F.lit(0)).otherwise(count_char(words, " ") - 1)
     found = evaluate_once(read.select("*", n_words.cast("long").alias("n_words"), hits.alias("__hits")).drop("__words"), ["n_words", "__hits"])
 
+    # Hits are sorted by place.  One that contains another starts at most the longest hit's length
+    # before it, and a rule starts at most one hit at each word: so only that many neighbours matter.
     all_hits = F.col("__hits")
-    foremost = F.array_min(F.transform(all_hits, lambda h: h["rule"]))
+    n_rules = F.size(F.array_distinct(F.transform(all_hits, lambda h: h["rule"])))
+    longest = F.array_max(F.transform(all_hits, lambda h: h["last"] - h["first"] + 1))
+    found = evaluate_once(found.select("*", n_rules.alias("__rules"), (n_rules * longest).alias("__before")), ["__rules", "__before"])
 
-    def contained(h: Column) -> Column:
-        return (h["rule"] > foremost) & F.exists(all_hits, lambda o: (o["rule"] < h["rule"]) & (o["first"] <= h["first"]) & (o["last"] >= h["last"]))
+    def contained(h: Column, i: Column) -> Column:
+        start = F.greatest(i - F.col("__before"), F.lit(0))
+        near = F.slice(all_hits, start + 1, i - start + F.col("__rules"))
+        return F.exists(near, lambda o: (o["rule"] < h["rule"]) & (o["first"] <= h["first"]) & (o["last"] >= h["last"]))
 
-    def described(h: Column) -> Column:
+    def described(h: Column, i: Column) -> Column:
         fact = F.get(facts, h["rule"])
-        return F.struct(*[fact[k].alias(k) for k in ("label", "form", "name", "confidence")], h["first"].alias("first"), h["last"].alias("last"), (~contained(h)).alias("kept"))
+        return F.struct(*[fact[k].alias(k) for k in ("label", "form", "name", "confidence")], h["first"].alias("first"), h["last"].alias("last"), (~contained(h, i)).alias("kept"))
 
-    return found.select("*", F.transform(all_hits, described).alias("licenses")).drop("__hits")
+    return found.select("*", F.transform(all_hits, described).alias("licenses")).drop("__hits", "__rules", "__before")

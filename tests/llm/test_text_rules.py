@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from kervan.llm.license_scan import FAMILIES, detect_licenses, keyword, license_words, signature_rules
+from kervan.llm.license_scan import FAMILIES, SENTENCES, detect_licenses, keyword, license_words, signature_rules
 from kervan.llm.quality import rate_quality
 from kervan.llm.secret_scan import find_secrets, mask_secrets, spans_of
 
@@ -107,6 +107,50 @@ def test_every_rule_fires_behind_its_keyword(spark):
     assert [n for (label, n), r in zip(names, found) if label not in [m.label for m in r.licenses]] == []
 
 
+def test_license_texts_are_found_without_their_names(spark):
+    texts = [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to",
+    ]
+    rows = detect_licenses(table(spark, texts)).orderBy("doc_id").collect()
+    assert [[m.label for m in r.licenses if m.kept] for r in rows] == [["mit"], ["bsd"], ["apache"]]
+    plain = [re.sub(r"\(\?:([a-z ]+)[^)]*\)\??", r"\1", text).replace("?", "").replace("  ", " ") for _, text in SENTENCES]
+    rows = detect_licenses(table(spark, plain)).orderBy("doc_id").collect()
+    assert [label for (label, _), r in zip(SENTENCES, rows) if label not in [m.label for m in r.licenses if m.kept]] == []
+
+
+def plain_licenses(text):
+    """Matches of every rule, and whether an earlier rule's match contains them, pair by pair."""
+    words = " " + " ".join(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())) + " "
+    hits = []
+    for rule, r in enumerate(signature_rules()):
+        for m in re.finditer(r["regex"], words):
+            first = words.count(" ", 0, m.start()) - 1
+            hits.append((first, first + m[0].count(" "), rule, r["label"]))
+    return sorted((a, b, label, not any(o[2] < rule and o[0] <= a and o[1] >= b for o in hits)) for a, b, rule, label in hits)
+
+
+def test_licenses_match_plain_python(spark):
+    rng = random.Random(7)
+    parts = ["licensed under the", "GNU", "General Public License", "version 2", "MIT License", "CC-BY", "-NC", "4.0", "SPDX-License-Identifier: MIT", "über", "BSD license", "2.0", "Apache License", "\n"]
+    parts += [text for _, text in SENTENCES[:5]]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(40)] + [None, "", "mit license", "mit license " * 500]
+    rows = detect_licenses(table(spark, texts)).orderBy("doc_id").collect()
+    assert [sorted((m.first, m.last, m.label, m.kept) for m in r.licenses) for r in rows] == [plain_licenses(t) for t in texts]
+
+
+def test_many_license_names_take_linear_time(spark):
+    def seconds(n):
+        start = time.monotonic()
+        (row,) = detect_licenses(table(spark, ["under the MIT License or the Apache License 2.0, " * n])).select(F.size(F.filter("licenses", lambda m: m["kept"]))).collect()
+        assert row[0] == 2 * n
+        return time.monotonic() - start
+
+    seconds(10)
+    assert seconds(16000) < 4 * seconds(4000) + 5
+
+
 def test_words_follow_the_definition(spark):
     text = "Ünï-cödé 9a_b\tX y  "
     got = spark.createDataFrame([(text,)], "t string").select(license_words("t")).first()[0].split(" ")
