@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kervan.functions import json as J
 from kervan.functions import scalars as S
 from kervan.operators import windows as W
+from kervan.operators.scan import Running, running
 from kervan.plans import tables
 from kervan.sources.topics import RECORD_ID
 
@@ -170,6 +171,35 @@ def approx_gross_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return per.select("product", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def product_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and full hour: the exact median VAT-inclusive price of the 24 hours before it, and its ratio to
+    the median a day earlier.  Spellings that differ only in case or surrounding white space are one product.
+
+    Rows are first counted by product, hour and price.  The median is then found by running counts in order of price,
+    which split a product with very many offers over several tasks.
+    """
+    rows = window_export_batch(spark, tables_dir).filter("product IS NOT NULL AND price_with_kdv IS NOT NULL")
+    counted = rows.groupBy(
+        F.upper(S.trim_white_space(F.col("product"))).alias("product"), F.date_trunc("hour", "window_start").alias("hour"), F.col("price_with_kdv").alias("price")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    hours = F.expr("sequence(hour + interval 1 hour, hour + interval 24 hours, interval 1 hour)")
+    daily = counted.select("product", F.explode(hours).alias("index_time"), "price", "n").groupBy("product", "index_time", "price").agg(F.sum("n").alias("n"))
+    scans = [Running("below", "sum", F.col("n")), Running("above", "sum", F.col("n"), backward=True)]
+    scanned = running(daily, keys=["product", "index_time"], order=["price"], aggregates=scans)
+    below, above = F.coalesce("below", F.lit(0)), F.coalesce("above", F.lit(0))
+    offers = below + F.col("n") + above
+    # Positions count from 0; an odd number of offers has one middle, which both stand for.
+    holds = lambda place: (below <= place) & (place < below + F.col("n"))
+    lower, upper = F.floor((offers - 1) / 2), F.floor(offers / 2)
+    middle = scanned.select(
+        "product", "index_time", offers.alias("offers"), F.when(holds(lower), F.col("price")).alias("lower"), F.when(holds(upper), F.col("price")).alias("upper")
+    ).filter("lower IS NOT NULL OR upper IS NOT NULL")
+    index = middle.groupBy("product", "index_time").agg(F.max("offers").alias("offers"), ((F.max("lower") + F.max("upper")) / 2).alias("median_price"))
+    earlier = index.select("product", (F.col("index_time") + F.expr("interval 24 hours")).alias("index_time"), F.col("median_price").alias("earlier"))
+    ratio = F.when(F.col("earlier") != 0, F.col("median_price") / F.col("earlier"))
+    return index.join(earlier, ["product", "index_time"], "left").select("product", "index_time", "offers", "median_price", ratio.alias("day_ratio"))
+
+
 def price_feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed values delivered by two or more distinct records."""
     rec = tables.price_feed(spark, tables_dir).filter(F.col("value").isNotNull())

@@ -222,6 +222,33 @@ def listings_per_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def seller_inventory_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings that each seller gained and lost on each day (UTC), and how many were live at its end.
+
+    A listing's changes are first reduced to one row a day.  Newest change and newest non-update up to a day's end
+    then give its row at that midnight, as they do for the whole log, so the windows below hold at most one row a day.
+    """
+    d = usable_changes(spark, tables_dir).withColumn("day", F.to_date("commit_time"))
+    per_day = d.groupBy("id", "day").agg(
+        F.max(F.struct("lsn", "seller")).alias("last"), F.max(F.when(F.col("op") != "u", F.struct("lsn", "op"))).alias("anchor")
+    )
+    start = tables.listing_snapshot(spark, tables_dir).select("id", F.struct("seller").alias("start"))
+    days = Window.partitionBy("id").orderBy("day")
+    last, anchor = [F.max(c).over(days.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in ("last", "anchor")]
+    state = per_day.select("id", "day", last, anchor, F.row_number().over(days).alias("n")).join(start, "id", "left")
+    live = F.when(F.col("anchor").isNull(), F.col("start").isNotNull()).otherwise(F.col("anchor.op").isin("c", "r"))
+    # A listing without a row is null; one without a seller is a struct that holds null.
+    state = state.withColumn("after", F.when(live, F.struct("last.seller")))
+    state = state.withColumn("before", F.when(F.col("n") == 1, F.col("start")).otherwise(F.lag("after").over(days)))
+    moved = state.filter(~F.col("before").eqNullSafe(F.col("after")))
+    gained = moved.filter("after IS NOT NULL").select("day", "after.seller", F.lit(1).alias("gained"), F.lit(0).alias("lost"))
+    lost = moved.filter("before IS NOT NULL").select("day", "before.seller", F.lit(0).alias("gained"), F.lit(1).alias("lost"))
+    held = start.select(F.lit(None).cast("date").alias("day"), "start.seller", F.lit(1).alias("gained"), F.lit(0).alias("lost"))
+    ledger = held.unionByName(gained).unionByName(lost).groupBy("day", "seller").agg(F.sum("gained").alias("gained"), F.sum("lost").alias("lost"))
+    so_far = Window.partitionBy("seller").orderBy(F.col("day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    return ledger.withColumn("live", F.sum(F.col("gained") - F.col("lost")).over(so_far)).filter("day IS NOT NULL").select("day", "seller", "gained", "lost", "live")
+
+
 def seller_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seller names stored in several spellings differing only in case or white space."""
     snap = tables.listing_snapshot(spark, tables_dir).filter(F.col("seller").isNotNull())
