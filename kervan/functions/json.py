@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 _END = "end of text"
 
+# What stands before a number (whole strings are passed over), and the number.  All repetitions are
+# possessive, so long texts need neither backtracking nor stack.
+_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -27,6 +31,16 @@ def parse(text: Column | str) -> Column:
     return F.get(F.transform(F.array(pair), lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant"))), F.lit(0))
 
 
+def parse_as_written(text: Column | str) -> Column:
+    """JSON text -> VARIANT in which each number is a string that holds it as written.
+
+    VARIANT keeps a number's value, not its text: 12.50 becomes 12.5.  Null where no number in ``text``
+    can differ from the text of its value, which saves the second parse.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(r"[0-9][.eE]|-0|[0-9]{19}"), parse(F.regexp_replace(text, _NUMBER, '$1"$2"')))
+
+
 def with_parsed(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: the VARIANT of JSON column ``text``, parsed exactly once per row.
 
