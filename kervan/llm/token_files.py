@@ -12,6 +12,7 @@ for each bit of width), places of the exceptions (u8 each), their high bits (u32
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 from collections.abc import Iterator
@@ -99,58 +100,73 @@ def unpack(segment: bytes, first_block: int = 0, last_block: int | None = None)
     return values.reshape(-1)[: n - first_block * BLOCK].astype("<u4")
 
 
-def _byte_characters() -> dict[int, int]:
-    """The character that stands for each byte in a byte-level vocabulary: the printable ones of
-    Latin-1 for themselves, then those from 256 on for the others."""
+def _byte_characters() -> dict[str, str]:
+    """The characters that stand for bytes in a byte-level vocabulary, where they aren't the byte's own in
+    Latin-1: those from 256 on, for the bytes without a printable one."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    return {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in shown)}
+    return {chr(byte): chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in shown)}
 
 
 class WordEncoder:
-    """Ids of whole texts by a byte-level tokenizer, remembering those of each word.
+    """Ids of whole texts by a tokenizer, remembering those of each word.
 
-    The tokenizer first splits a text into words and encodes each on its own, so a word's
-    ids never change.  ``_SPLIT`` is the tokenizer's own pattern, written for ``re``, and its words go
-    straight to the tokenizer's merges.  Texts with characters outside ``_PLAIN``, which ``re``
-    may class differently, go to the tokenizer whole, and so do those with an added token such as
-    <|endoftext|>, which it gives its own id.
+    A byte-level tokenizer first splits a text into words and encodes each on its own, so a word's
+    ids never change.  ``_SPLIT`` is the split of the ``_BYTE_LEVEL`` settings, written for ``re``, and its
+    words go straight to the tokenizer's merges.  Texts with characters outside ``_PLAIN``, which ``re``
+    may class differently, go to the tokenizer whole.  So do those with an added token such as
+    <|endoftext|>, which it gives its own id, and all texts if the tokenizer has other settings.
     """
 
     _LETTERS = "A-Za-zªºÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ"  # all that ``_PLAIN`` has
     _SPLIT = re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\t\n\r 0-9{_LETTERS}]+|\s+(?!\S)|\s+")
     # ASCII, Latin letters and marks without superscripts and fractions, Greek, Cyrillic, punctuation
     _PLAIN = re.compile("[\t\n\r -~\xa1-\xb1\xb4\xb6-\xb8\xba\xbb\xbf-ɏΑ-ΡΣ-ωЀ-ҁ‐-‧‰-⁞€]*")
+    _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     _MEMO = 400_000
+    _MEMO_CHARACTERS = 10_000_000
     _CHARACTERS = _byte_characters()
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.by_words = self._splits_by_words(json.loads(tokenizer))
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merges = self.tokenizer.model
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.held = 0
+
+    def _splits_by_words(self, settings: dict) -> bool:
+        split = settings.get("pre_tokenizer") or {}
+        steps = ("normalizer", "truncation", "padding", "post_processor")
+        return self._BYTE_LEVEL.items() <= split.items() and not any(settings.get(s) for s in steps)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """``words`` hold no zero character; it parts them while all are rewritten at once."""
-        rewritten = "\0".join(words).encode().decode("latin-1").translate(self._CHARACTERS)
+        rewritten = "\0".join(words).encode().decode("latin-1")
+        for byte, sign in self._CHARACTERS.items():
+            rewritten = rewritten.replace(byte, sign)
         merge = self.merges.tokenize
-        return [array("I", [t.id for t in merge(w)]).tobytes() for w in rewritten.split(chr(self._CHARACTERS[0]))]
+        return [array("I", [t.id for t in merge(w)]).tobytes() for w in rewritten.split(self._CHARACTERS["\0"])]
 
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        plain = [self._PLAIN.fullmatch(t) is not None and not any(a in t for a in self.added) for t in texts]
-        words = [self._SPLIT.findall(t) if p else () for t, p in zip(texts, plain)]
-        if len(self.known) > self._MEMO:  # forget what wasn't used since the last time
-            self.older, self.known = self.known, {}
-        new = set().union(*words).difference(self.known)
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) > self._MEMO or self.held > self._MEMO_CHARACTERS:  # forget what wasn't used since the last time
+            self.older, self.known, self.held = self.known, {}, 0
+        new = words.difference(self.known)
+        self.held += sum(map(len, new))
         again = new.intersection(self.older)
         self.known.update((w, self.older[w]) for w in again)
         if new := list(new - again):
             self.known.update(zip(new, self._encode_words(new)))
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        plain = [self.by_words and self._PLAIN.fullmatch(t) is not None and not any(a in t for a in self.added) for t in texts]
+        words = [self._SPLIT.findall(t) if p else () for t, p in zip(texts, plain)]
+        self._learn(set().union(*words))
         others = iter(self._encode([t for t, p in zip(texts, plain) if not p]))
         ids = [b"".join(map(self.known.__getitem__, w)) if p else next(others) for w, p in zip(words, plain)]
         return [np.frombuffer(i, "<u4") for i in ids]
@@ -168,11 +184,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     The segments are values in Parquet files, so any store that Spark writes to can hold
     them and a failed task leaves nothing behind.  Each row has a segment, its place (``part``,
     ``first``: ids before it in the part), and its documents' ids and numbers of tokens.
-    Null and empty texts hold the end id alone; a null document id comes first.
+    Null and empty texts hold the end id alone; a null document id comes first.  Documents with the
+    same id follow each other by a hash of their texts, so many of them share no single task.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())  # as large as the file
-    ordered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartitionByRange("id").sortWithinPartitions("id")
+    order = ["id", F.xxhash64("text")]
+    ordered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
     kind = ordered.schema["id"].dataType.simpleString()
     arrow = to_arrow_type(ordered.schema["id"].dataType)
 

@@ -129,3 +129,28 @@ def test_no_documents(spark):
     T.write_token_files(table(spark, []), folder, path("byte_bpe_50k.json"), 2)
     assert T.read_token_files(spark, folder).count() == 0
     assert count_pieces(table(spark, []), model_pieces(path("piece_bpe_32k.model"))).count() == 0
+
+
+def test_other_tokenizers_encode_whole_texts():
+    from tokenizers import Tokenizer
+
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        with open(path(name), encoding="utf-8") as f:
+            encoder = T.WordEncoder(f.read())
+        texts = [t for t in TEXTS if t]
+        library = Tokenizer.from_file(path(name)).encode_batch(texts, add_special_tokens=False)
+        assert [ids.tolist() for ids in encoder(texts)] == [e.ids for e in library]
+
+
+def test_documents_with_one_id_are_split_between_tasks(spark):
+    texts = [f"text {i}" for i in range(400)]
+    df = spark.createDataFrame([(None, t) for t in texts], "doc_id bigint, text string").repartition(8)
+    folder = tempfile.mkdtemp(prefix="kervan-tokens-") + "/files"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # it would join so few rows
+    try:
+        T.write_token_files(df, folder, path("byte_bpe_50k.json"), 2)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert spark.read.parquet(folder).select("part").distinct().count() > 4
+    rows = T.read_token_files(spark, folder).orderBy("start").collect()
+    assert len(rows) == 400 and all(a.start + len(a.tokens) // 4 == b.start for a, b in zip(rows, rows[1:]))
