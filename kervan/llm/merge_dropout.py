@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -51,6 +51,7 @@ class MergeModel:
         self.surfaces = [p.replace(SPACE, " ").encode() if p in self.ids else b"" for p in names]
         for value, i in self.byte_ids.items():
             self.surfaces[i] = bytes([value])
+        self.spelled = pa.array(self.surfaces, pa.large_binary())
         # For many words at once: the piece of each character, and the place in the merge order of each pair of
         # pieces that can merge, by a key of both.
         single = {ord(p.replace(SPACE, " ")): i for p, i in self.ids.items() if len(p) == 1}
@@ -187,8 +188,13 @@ class MergeModel:
             return ids
         return [i for p, known in zip(parts, ids) for i in ([known] if known is not None else [self.byte_ids[b] for b in p.encode(errors="replace")])]
 
-    def decode(self, ids: Sequence[int]) -> str:
-        return b"".join([self.surfaces[i] for i in ids]).decode(errors="replace")[1:]
+    def decode(self, lists: pa.ListArray) -> list[str | None]:
+        """The text of each list of ids.  All pieces are put together at once."""
+        pieces = self.spelled.take(lists.values)
+        starts, data = np.frombuffer(pieces.buffers()[1], np.int64), memoryview(pieces.buffers()[2] or b"")
+        ends = starts[lists.offsets.to_numpy()].tolist() if len(pieces) else [0] * (len(lists) + 1)
+        texts = (str(data[a:b], "utf-8", "replace")[1:] for a, b in pairwise(ends))
+        return [text if valid else None for text, valid in zip(texts, lists.is_valid().to_pylist())]
 
 
 @lru_cache(maxsize=1)
@@ -314,6 +320,6 @@ def decode(spark: SparkSession, model: bytes, ids: Column | str) -> Column:
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
         decoder = _model(shared.value)
-        return pa.array([decoder.decode(x.values.to_numpy()) if x.is_valid else None for x in lists], pa.string())
+        return pa.array(decoder.decode(lists), pa.string())
 
     return texts(ids)
