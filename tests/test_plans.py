@@ -57,3 +57,8 @@ def small_tables(spark, scratch):
 def test_the_history_does_not_broadcast_the_images_of_all_changes(spark, small_tables):
     by_lsn = [line for line in joins(replication.listing_history_scd2(spark, small_tables)) if "[lsn#" in line]
     assert len(by_lsn) == 1 and "SortMergeJoin" in by_lsn[0]
+
+
+def test_updates_are_not_broadcast_to_the_listings(spark, small_tables):
+    found = joins(replication.update_listings(spark, small_tables))
+    assert len(found) == 1 and "SortMergeJoin" in found[0]
