@@ -62,3 +62,8 @@ def test_the_history_does_not_broadcast_the_images_of_all_changes(spark, small_t
 def test_updates_are_not_broadcast_to_the_listings(spark, small_tables):
     found = joins(replication.update_listings(spark, small_tables))
     assert len(found) == 1 and "SortMergeJoin" in found[0]
+
+
+def test_freshness_broadcasts_no_deliveries(spark, small_tables):
+    found = joins(change_metrics.replica_freshness(spark, small_tables))
+    assert found and all("SortMergeJoin" in line for line in found)
