@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kervan.llm import merge_dropout, queries, quality, secret_scan, simhash
+from kervan.llm.common import batch_by_bytes
 from kervan.session import new_work_dir, read_table
 
 
@@ -32,11 +33,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
+    batch_by_bytes(spark)
     return simhash.keep_one_each(docs, shingle=3, distance=3)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with credentials in their texts masked."""
+    batch_by_bytes(spark)
     clean = docs.withColumn("text", secret_scan.mask_secrets("text"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
@@ -55,6 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Piece ids of every document, segmented with merge dropout anew in each epoch."""
+    batch_by_bytes(spark)
     model = merge_dropout.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]))  # differs between epochs
     return docs.select("doc_id", "lang", "source", merge_dropout.encode(spark, model, "text", row, queries.DROPOUT).alias("ids"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 100_000
+BATCH_BYTES = 2 << 20
 
 
 class Memo(dict):
@@ -38,6 +39,15 @@ class Memo(dict):
         self.update(values)
 
 
+def batch_by_bytes(spark: SparkSession) -> None:
+    """From now on hand rows to Python in batches of about ``BATCH_BYTES``.
+
+    By default a batch has up to 10,000 rows and 64 MB.  A Python worker needs many times the size of a batch, and
+    keeps that memory for later tasks.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
