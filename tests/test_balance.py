@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import envelope, listing, records
 from kervan.session import spread
-from kervan.sources.topics import topic_table
+from kervan.sources.topics import topic_table, write_segments
 
 
 @pytest.fixture()
@@ -30,3 +30,14 @@ def largest_share(df):
 def test_one_row_group_is_dealt_out_to_all_cores(one_row_group):
     assert one_row_group.rdd.getNumPartitions() >= one_row_group.sparkSession.sparkContext.defaultParallelism
     assert largest_share(spread(one_row_group)) < 0.5
+
+
+def test_segments_are_dated_in_order_of_arrival(spark, scratch):
+    changes = records(spark, [str(i) for i in range(300)]).repartition(8)
+    labels = write_segments(changes, f"{scratch}/segments", F.date_format("timestamp", "yyyyMMddHHmm"))
+    files = [f for label in labels for f in os.scandir(f"{scratch}/segments/segment={label}") if f.name.endswith(".parquet")]
+    assert len(files) == len(labels) == 5
+    dates = [f.stat().st_mtime for f in files]
+    assert dates == sorted(set(dates))
+    offsets = [r.offset for f in files for r in topic_table(spark, f.path).collect()]
+    assert offsets == list(range(300))
