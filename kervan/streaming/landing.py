@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from kervan.functions import scalars as S
 from kervan.operators.scan import number_rows_by
+from kervan.session import spread
 from kervan.sources import fs
 from kervan.sources.topics import RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA
 
@@ -61,7 +62,7 @@ def land_batch(batch: DataFrame, number: int, root: str, policy: Policy = Policy
     marker = f"{root}/commits/{number}"
     if fs.exists(spark, marker):
         return
-    records = batch.select(*RECORD_COLUMNS, S.tumble_start(F.col("timestamp"), policy.seconds).alias("interval_start")).persist()
+    records = spread(batch).select(*RECORD_COLUMNS, S.tumble_start(F.col("timestamp"), policy.seconds).alias("interval_start")).persist()
     seen = landed(spark, root, before=number).drop("batch_no")
     first, last = records.agg(F.min("interval_start"), F.max("interval_start")).first()
     again = seen.filter(F.col("interval_start").between(F.lit(first), F.lit(last))).join(records.select(INTERVAL).distinct(), INTERVAL, "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helpers import envelope, listing, records
 from kervan.session import spread
 from kervan.sources.topics import topic_table, write_segments
+from kervan.streaming import landing
 
 
 @pytest.fixture()
@@ -32,6 +33,18 @@ def test_one_row_group_is_dealt_out_to_all_cores(one_row_group):
     assert largest_share(spread(one_row_group)) < 0.5
 
 
+def test_landing_keeps_no_row_group_in_one_task(one_row_group, scratch, monkeypatch):
+    persist, shares = type(one_row_group).persist, []
+
+    def measured(df, *level):
+        shares.append(largest_share(df))
+        return persist(df, *level)
+
+    monkeypatch.setattr(type(one_row_group), "persist", measured)
+    landing.land_batch(one_row_group, 0, f"{scratch}/landed")
+    assert shares and max(shares) < 0.5
+
+
 def test_segments_are_dated_in_order_of_arrival(spark, scratch):
     changes = records(spark, [str(i) for i in range(300)]).repartition(8)
     labels = write_segments(changes, f"{scratch}/segments", F.date_format("timestamp", "yyyyMMddHHmm"))
