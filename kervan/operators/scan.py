@@ -66,11 +66,15 @@ def running(
     order: list[str],
     aggregates: list[Running],
     ranges: int | None = None,
+    dense: bool = False,
 ) -> DataFrame:
     """Add one column per ``Running`` holding its running value per key in ``order``.
 
     ``order`` must be a total order within each key (ties make prefixes ambiguous).  All
     columns of ``df`` are written to the checkpoint once: select the needed ones first.
+
+    Spark gives one task several shuffled partitions if they are small when compressed.  ``dense`` is for rows
+    that compress so well that such a task would have far too many to sort: each partition then gets its own.
     """
     spark = df.sparkSession
     # The shuffle width is set for the data's volume; cores may still be joining the cluster.
@@ -93,7 +97,8 @@ def running(
     local_cols = []
     for a in aggregates:
         local_cols.append(_AGG[a.how](tmp[a.name][0]).over(frame([*keys, "__range"], order, a)).alias(tmp[a.name][1]))
-    local = ranged.select("*", *local_cols)
+    sorted_apart = ranged.repartition(n, *keys, "__range") if dense else ranged
+    local = sorted_apart.select("*", *local_cols)
 
     # One row per (key, range): the aggregate of that whole cell.
     cells = ranged.groupBy(*keys, "__range").agg(

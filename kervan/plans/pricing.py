@@ -185,7 +185,7 @@ def product_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     hours = F.expr("sequence(hour + interval 1 hour, hour + interval 24 hours, interval 1 hour)")
     daily = counted.select("product", F.explode(hours).alias("index_time"), "price", "n").groupBy("product", "index_time", "price").agg(F.sum("n").alias("n"))
     scans = [Running("below", "sum", F.col("n")), Running("above", "sum", F.col("n"), backward=True)]
-    scanned = running(daily, keys=["product", "index_time"], order=["price"], aggregates=scans)
+    scanned = running(daily, keys=["product", "index_time"], order=["price"], aggregates=scans, dense=True)
     below, above = F.coalesce("below", F.lit(0)), F.coalesce("above", F.lit(0))
     offers = below + F.col("n") + above
     # Positions count from 0; an odd number of offers has one middle, which both stand for.

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import envelope, listing, records
+from kervan.plans import pricing
 from kervan.session import spread
 from kervan.sources.topics import topic_table, write_segments
 from kervan.streaming import landing
@@ -54,3 +55,8 @@ def test_segments_are_dated_in_order_of_arrival(spark, scratch):
     assert dates == sorted(set(dates))
     offsets = [r.offset for f in files for r in topic_table(spark, f.path).collect()]
     assert offsets == list(range(300))
+
+
+def test_the_price_index_sorts_each_partition_apart(spark, sf0001):
+    plan = pricing.product_price_index(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
