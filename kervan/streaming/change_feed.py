@@ -14,8 +14,8 @@ Markers are created only if they are absent.  So each micro-batch and each publi
 whatever stops or overlaps.
 
 The state is hashed into buckets, and a publication writes only those that it changes.  When they hold too many rows on average,
-their number doubles: two new buckets share an old one's files until either is written anew.  So no task writes
-much more than ``BUCKET_ROWS`` rows, however large the table gets.
+their number doubles: two new buckets share an old one's files until either is written anew.  Spark splits a large bucket
+among several tasks, which write a file each, so no task has to sort a whole one.
 """
 
 from __future__ import annotations
@@ -141,7 +141,7 @@ def publish(spark: SparkSession, root: str, base: DataFrame, until: int, spec: C
     differing = states.filter(F.col("due").isNotNull() & ~F.col("row").eqNullSafe(F.col("old")))
     differing.select(F.timestamp_micros("due").alias("published_at"), spec.key, action.alias("action"), "row.*").write.parquet(f"{root}/changes/{folder}")
     kept = states.filter("newest").select(spec.key, "last", "anchor", "in_base", "bucket")
-    kept.repartition(max(1, len(touched)), "bucket").write.partitionBy("bucket").parquet(f"{root}/state/{folder}")
+    kept.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{root}/state/{folder}")
     added = states.filter("first and due is not null").count()
     states.unpersist()
 
