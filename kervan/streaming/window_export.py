@@ -93,15 +93,14 @@ def _read_batches(spark: SparkSession, paths: ExportPaths, kind: str, batches: l
 
 def _emit(rows: DataFrame, out_dir: str, counts_dir: str, policy: WritePolicy) -> None:
     """Write the distinct export rows of closing windows as CSV, and their counts."""
-    rows = rows.cache()
-    offers = rows.select("window_start", *P.EXPORT_COLUMNS).distinct()
+    offers = rows.select("window_start", *P.EXPORT_COLUMNS).distinct().cache()
     write_csv(offers.select(*CSV_COLUMNS), out_dir, policy.partitions, policy.max_records_per_file)
     records = rows.select("window_start", *RECORD_ID).distinct().groupBy("window_start").agg(
         F.count(F.lit(1)).alias("records")
     )
     per_window = offers.groupBy("window_start").agg(F.count(F.lit(1)).alias("offers"))
     records.join(per_window, "window_start", "left").write.mode("overwrite").parquet(counts_dir)
-    rows.unpersist()
+    offers.unpersist()
 
 
 def export_batch(
@@ -119,14 +118,16 @@ def export_batch(
     state = _latest_state(spark, paths, before=batch_id)
     prev_max, live = state["max_event_us"], state["live"]
 
-    opened = P.open_feed(spread(batch))
+    # Parsing takes longest: both the quarantine and the scan read its result.
+    opened = P.open_feed(spread(batch)).distinct().cache()
     opened.filter(F.col("reason").isNotNull()).select(*RECORD_ID, "reason").distinct().write.mode(
         "overwrite"
     ).parquet(paths.sub(f"quarantine/batch={batch_id}"))
-    decoded = opened.filter(F.col("reason").isNull()).drop("reason").distinct()
+    decoded = opened.filter(F.col("reason").isNull()).drop("reason")
     rows = P.windowed(decoded)
 
     scanned = running(rows, keys=[], order=P.ARRIVAL_ORDER, aggregates=[Running("__seen", "max", F.col("event_time"))])
+    opened.unpersist()  # the scan has stored its rows
     seen = F.col("__seen")
     if prev_max is not None:
         carried = F.timestamp_micros(F.lit(prev_max))

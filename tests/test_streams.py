@@ -42,6 +42,28 @@ def test_export_csv_equals_batch(spark, sf0001, job):
     assert max(got.values()) == 1  # every row exactly once
 
 
+def test_export_reads_and_parses_a_batch_once(spark, scratch):
+    from helpers import records
+    from kervan.sources.topics import RECORD_SCHEMA
+    from kervan.streaming import window_export as WE
+
+    # Offers made up for the test, and one record that doesn't decode.
+    offers = [f'{{"id": {i}, "price": 5, "kdv": 0.2, "timestamp_column": "2026-03-02 00:{i:02d}:00"}}' for i in range(20)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(record):
+        read.add(1)
+        return record
+
+    batch = spark.createDataFrame(records(spark, [*offers, "{"]).rdd.map(counted), RECORD_SCHEMA)
+    paths = WE.ExportPaths(scratch)
+    WE.export_batch(batch, 0, paths)
+    WE.flush(spark, paths)
+    assert read.value == 21
+    assert sorted(r.id for r in WE.committed_csv(spark, paths).collect()) == list(range(20))
+    assert spark.read.parquet(paths.sub("quarantine/batch=0")).count() == 1
+
+
 def test_window_counts_match_export(spark, sf0001):
     counts = {r.window_start: (r.records, r.offers) for r in export_streams.feed_rows_per_window_stream(spark, sf0001).collect()}
     export = pricing.window_export_batch(spark, sf0001).groupBy("window_start").count().collect()
